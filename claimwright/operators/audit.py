@@ -83,8 +83,10 @@ def audit_path_consistency(score_log: DataFrame) -> DataFrame:
     fired_sum = F.aggregate(
         entries,
         F.lit(0).cast("decimal(20,8)"),
-        lambda acc, e: acc + F.when(_entry_fired(e), F.coalesce(_entry_weight(e), F.lit(0.0))).otherwise(F.lit(0.0))
-        .cast("decimal(20,8)"),
+        lambda acc, e: (
+            acc + F.when(_entry_fired(e), F.coalesce(_entry_weight(e), F.lit(0.0))).otherwise(F.lit(0.0))
+            .cast("decimal(20,8)")
+        ).cast("decimal(20,8)"),
     )
     stored = _two_decimals(F.col("ai_fraud_score"))
     path_score = _two_decimals(F.try_variant_get(vv, "$.fraud_score", "double"))

@@ -20,6 +20,7 @@ from claimwright import rules as R
 from claimwright.functions import documents as D
 from claimwright.functions import scoring as S
 from claimwright.functions.replies import with_parsed_reply
+from claimwright.session import ship_package
 
 PARSE_COLUMNS = [
     "attempt_id", "claim_id", "parsed", "recovered", "narrative_inconsistent", "initial_notes",
@@ -233,6 +234,7 @@ def batch_complete(prompts: DataFrame, backend_factory: BackendFactory, model: s
                     replies[i] = None if reply is None else reply.strip(" ")
             yield pd.Series(replies, dtype="object")
 
+    ship_package(prompts.sparkSession)
     udf = complete.asNondeterministic()
     return prompts.select(
         "claim_id", F.lit(model).alias("model"), F.lit(prompt_version).alias("prompt_version"),

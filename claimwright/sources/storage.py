@@ -38,12 +38,25 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small ASCII file (a marker or a JSON summary)."""
     fs, p = _jvm_path(spark, path)
     out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
+    out.writeBytes(text)
     out.close()
 
 
+def read_small(spark: SparkSession, path: str) -> str:
+    """The text of a small ASCII file written by :func:`touch`."""
+    fs, p = _jvm_path(spark, path)
+    size = int(fs.getFileStatus(p).getLen())
+    stream = fs.open(p)
+    try:
+        chars = [chr(stream.read()) for _ in range(size)]
+    finally:
+        stream.close()
+    return "".join(chars)
+
+
 def is_committed(spark: SparkSession, directory: str) -> bool:
     return exists(spark, f"{directory}/{COMMIT_MARKER}")
 
