@@ -4,8 +4,10 @@
 task.  ``with_global_rank`` instead range-partitions the rows on the sort key,
 ranks each range locally and adds the number of rows in all earlier ranges.
 Equal sort keys always fall in the same range, so ties share a rank exactly as
-with ``rank()``.  The offset table has one row per range partition, a bound
-fixed by the partition count, so broadcasting it is safe.
+with ``rank()``.  The rows are checkpointed to the session's checkpoint
+directory between the range split and the ranking.  The offset table has one
+row per range partition, a bound fixed by the partition count, so
+broadcasting it is safe.
 """
 
 from __future__ import annotations
@@ -13,17 +15,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwright.sources.storage import work_root
+
 _PART = "_range_part"
 
 
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
                      partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1 + number of rows strictly before each row in ``order``."""
+    """Add ``name`` = 1 + number of rows strictly before each row in ``order``.
+
+    The range-partitioned rows are checkpointed once with their range number
+    stored as a column, so the local ranks and the per-range sizes are
+    computed from the very same ranges, and a lost executor recomputes from
+    the checkpoint rather than re-sampling the ranges.
+    """
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # ranges differently for the two readers of this exchange.
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn("_local_rank", F.rank().over(Window.partitionBy(_PART).orderBy(*order)))
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -51,21 +51,17 @@ def latest_scores(score_log: DataFrame) -> DataFrame:
     )
 
 
-def left_join_on_claim(left: DataFrame, right: DataFrame, key: str = "claim_id",
-                       null_buckets: int = 64) -> DataFrame:
-    """Left join on a claim id where left rows with a NULL id never match.
-
-    A plain outer join hashes every NULL key to the same reducer.  NULL ids are
-    given a salt spread over ``null_buckets`` values (and the right side salt 0),
-    so those rows fan out over many tasks yet still never match.
+def left_join_on_claim(left: DataFrame, right: DataFrame, key: str = "claim_id") -> DataFrame:
+    """Left join on a claim id; left rows with a NULL id never match.
+
+    NULL ids all hash to one reducer of the sort-merge join.  That partition is
+    split at run time by adaptive execution's skew-join handling, which
+    divides an oversized left-side partition of a left outer join across
+    tasks.  A salt column would spread them too, but hashing enough columns
+    to spread NULL-id rows would defeat column pruning and predicate pushdown
+    into the claims scan.
     """
-    salt = F.when(
-        F.col(key).isNull(),
-        F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(null_buckets)),
-    ).otherwise(F.lit(0))
-    l = left.withColumn("_salt", salt.cast("int"))
-    r = right.withColumn("_salt", F.lit(0))
-    return l.join(r, [key, "_salt"], "left").drop("_salt")
+    return left.join(right, key, "left")
 
 
 def merge_scores(claims: DataFrame, scores: DataFrame) -> DataFrame:
