@@ -80,14 +80,14 @@ def audit_path_consistency(score_log: DataFrame) -> DataFrame:
     ).withColumn("_entries", _entries(F.col("_v")))
     vv = F.col("_v")
     entries = F.col("_entries")
-    fired_sum = F.aggregate(
-        entries,
-        F.lit(0).cast("decimal(20,8)"),
-        lambda acc, e: (
-            acc + F.when(_entry_fired(e), F.coalesce(_entry_weight(e), F.lit(0.0))).otherwise(F.lit(0.0))
-            .cast("decimal(20,8)")
-        ).cast("decimal(20,8)"),
-    )
+    # The weight sum is checked only for paths with exactly six entries, so it
+    # reads the six positions directly and stays inside generated code.
+    fired_sum = None
+    for i in range(_ENTRY_COUNT):
+        e = F.try_variant_get(vv, f"$.rules_fired[{i}]", "variant")
+        term = F.when(_entry_fired(e), F.coalesce(_entry_weight(e), F.lit(0.0))).otherwise(F.lit(0.0))
+        term = term.cast("decimal(20,8)")
+        fired_sum = term if fired_sum is None else fired_sum + term
     stored = _two_decimals(F.col("ai_fraud_score"))
     path_score = _two_decimals(F.try_variant_get(vv, "$.fraud_score", "double"))
     path_tier = F.try_variant_get(vv, "$.triage_category", "string")

@@ -116,23 +116,32 @@ def score_rows(rows: DataFrame, narrative_flag: Column, notes: Column, model: Co
     )
 
 
+ATTEMPT_COLUMNS = ["attempt_id", "model", "prompt_version", "reject_reason"]
+
+
 def score_with_attempts(backlog: DataFrame, attempts: DataFrame, now: dt.datetime,
-                        carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Scored claims and rejected attempts, for backlog rows and one attempt per claim.
+                        carry: list | None = None) -> DataFrame:
+    """Outcome of offering each backlog claim one attempt: its score or why not.
 
     ``attempts`` has one row per claim_id with the parse columns, model and
-    prompt_version.  A claim with no attempt is left out of both results.
+    prompt_version.  Every joined claim gets one row with the score columns,
+    the ``carry`` columns and the attempt's id, model, prompt version and
+    ``reject_reason``; rows with a reason are not scored and their score
+    columns are to be ignored.  A claim with no attempt gives no row.
     """
     joined = backlog.join(attempts, "claim_id")
-    usable = joined.where(F.col("reject_reason").isNull())
-    scored = score_rows(
-        usable, F.col("narrative_inconsistent"), F.col("initial_notes"), F.col("model"),
-        F.col("prompt_version"), now, carry,
-    )
-    rejects = joined.where(F.col("reject_reason").isNotNull()).select(
-        "claim_id", "attempt_id", "model", "prompt_version", "reject_reason"
+    return score_rows(
+        joined, F.col("narrative_inconsistent"), F.col("initial_notes"), F.col("model"),
+        F.col("prompt_version"), now, [*(carry or []), *ATTEMPT_COLUMNS],
     )
-    return scored, rejects
+
+
+def scored_outcomes(outcomes: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    return outcomes.where(F.col("reject_reason").isNull()).select(*SCORE_COLUMNS, *(carry or []))
+
+
+def rejected_outcomes(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("reject_reason").isNotNull()).select("claim_id", *ATTEMPT_COLUMNS)
 
 
 def score_rules_only(backlog: DataFrame, now: dt.datetime) -> DataFrame:
