@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimwright.operators import review
 from claimwright.plans.current import review_columns_applied
 from claimwright.operators.scores import merge_score_results
-from claimwright.sources import sinks, storage
+from claimwright.sources import storage
 from claimwright.sources.tables import read_table
 
 
@@ -41,10 +41,11 @@ def apply_adjuster_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     claims = read_table(spark, data_dir, "claims")
     score_log = read_table(spark, data_dir, "score_log")
-    reviewed = _reviewed(spark, data_dir)
-    applied = review.apply_adjuster_decisions(reviewed)
     run = storage.new_run_dir(spark, "apply_adjuster_decisions")
-    storage.write_parquet(applied, f"{run}/applied")
+    # Validation and agreement are computed once; every output reads them back.
+    storage.write_parquet(_reviewed(spark, data_dir), f"{run}/reviewed")
+    reviewed = spark.read.parquet(f"{run}/reviewed")
+    storage.write_parquet(review.apply_adjuster_decisions(reviewed), f"{run}/applied")
     applied_back = spark.read.parquet(f"{run}/applied")
     storage.write_parquet(
         review_columns_applied(merge_score_results(claims, score_log), applied_back), f"{run}/claims"

@@ -27,10 +27,16 @@ def intake_daily_counts_stream(spark: SparkSession, data_dir: str, run_dir: str
 
 def score_claims_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or storage.new_run_dir(spark, "score_stream")
-    attempts = I.first_attempts(I.parse_model_replies(read_table(spark, data_dir, "model_replies")))
+    attempts_dir = f"{run}/attempts"
+    if not storage.is_committed(spark, attempts_dir):
+        parsed = I.parse_model_replies(read_table(spark, data_dir, "model_replies"))
+        storage.write_parquet(I.first_attempts(parsed), f"{attempts_dir}/data")
+        storage.commit(spark, attempts_dir)
+    # Parsed once per run; every micro-batch joins the stored first attempts.
+    attempts = spark.read.parquet(f"{attempts_dir}/data")
     SS.run_scoring_stream(spark, data_dir, attempts, f"{run}/out", f"{run}/checkpoint",
                           file_glob="claim_uploads.parquet")
-    return spark.read.parquet(f"{run}/out/scored")
+    return SS.scored_lines(spark, f"{run}/out")
 
 
 def stream_adjuster_decisions(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -61,28 +61,40 @@ def run_to_file_sink(df: DataFrame, out_dir: str, checkpoint: str, name: str | N
     return query
 
 
-def batch_directory_writer(out_dir: str):
+def batch_directory_writer(out_dir: str, outputs: dict | None = None):
     """A ``foreachBatch`` function writing each micro-batch to its own committed folder.
 
-    A micro-batch that is re-run after a failure writes a second copy under a
-    new name; readers must therefore combine the folders idempotently (for
-    example keep a maximum), never sum them.
+    ``outputs`` maps an output name to a function of the micro-batch; by
+    default the micro-batch itself is written as ``data``.  The micro-batch is
+    cached while its outputs are written, so it is computed once.  A
+    micro-batch re-run after a failure writes a second folder for the same
+    batch id; :func:`read_batch_directories` keeps one per batch id.
     """
+    outputs = outputs or {"data": lambda batch: batch}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{out_dir}/batch={batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        storage.write_parquet(batch, f"{target}/data")
+        batch.persist()
+        try:
+            for name, make in outputs.items():
+                storage.write_parquet(make(batch), f"{target}/{name}")
+        finally:
+            batch.unpersist()
         storage.commit(spark, target)
 
     return write
 
 
-def read_batch_directories(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    dirs = storage.committed_children(spark, out_dir)
-    if not dirs:
+def read_batch_directories(spark: SparkSession, out_dir: str, schema: str, output: str = "data") -> DataFrame:
+    """The committed output ``output`` of every micro-batch, one copy per batch id."""
+    first: dict[str, str] = {}
+    for d in storage.committed_children(spark, out_dir):
+        batch_key = d.rsplit("/", 1)[-1].split("-", 1)[0]
+        first.setdefault(batch_key, d)
+    if not first:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(*[f"{d}/data" for d in dirs])
+    return spark.read.parquet(*[f"{d}/{output}" for d in first.values()])
 
 
 def landing_day(col: str = "landed_at"):

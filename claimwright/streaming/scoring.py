@@ -3,9 +3,9 @@
 Each micro-batch de-duplicates landed lines, converts them, quarantines the
 failing ones and scores the accepted ones from each claim's first recorded
 reply, joined from a static attempt table.  Lines without a usable reply are
-written unscored, for a later retry.  Two file-sink queries (scored lines and
-quarantine) each commit their micro-batches atomically and resume from their
-own checkpoints.
+written unscored, for a later retry.  Each micro-batch writes both outputs
+(scored lines and quarantine) into one committed folder, and the query
+resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -51,14 +51,30 @@ def quarantine(converted: DataFrame) -> DataFrame:
     )
 
 
+SCORED_SCHEMA = ("upload_file string, line_number int, claim_id string, scored boolean, ai_fraud_score double, "
+                 "ai_triage_category string, processing_status string")
+QUARANTINE_SCHEMA = "upload_file string, line_number int, landed_at timestamp_ntz, raw_claim_id string, reason string"
+
+
 def run_scoring_stream(spark: SparkSession, source: str, attempts: DataFrame, out_dir: str,
-                       checkpoint_dir: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
-    """Run the scored-lines and quarantine queries over the landed lines."""
-    def converted() -> DataFrame:
-        return converted_stream(C.read_stream(spark, source, UPLOAD_SCHEMA, file_glob, max_files_per_trigger))
-
-    C.run_to_file_sink(score_lines(converted(), attempts), f"{out_dir}/scored", f"{checkpoint_dir}/scored",
-                       available_now=available_now)
-    C.run_to_file_sink(quarantine(converted()), f"{out_dir}/quarantine", f"{checkpoint_dir}/quarantine",
-                       available_now=available_now)
+                       checkpoint: str, file_glob: str | None = None,
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
+    """One streaming query: each micro-batch writes its scored lines and quarantine."""
+    converted = converted_stream(C.read_stream(spark, source, UPLOAD_SCHEMA, file_glob, max_files_per_trigger))
+    writer = C.batch_directory_writer(
+        out_dir, {"scored": lambda b: score_lines(b, attempts), "quarantine": quarantine}
+    )
+    stream = converted.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(writer)
+    stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="30 seconds")
+    query = stream.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def scored_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    return C.read_batch_directories(spark, out_dir, SCORED_SCHEMA, "scored")
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    return C.read_batch_directories(spark, out_dir, QUARANTINE_SCHEMA, "quarantine")

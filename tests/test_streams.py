@@ -78,8 +78,8 @@ def test_scoring_stream_equals_batch(spark, uploads, tmp_path):
     _land(uploads, landing, 3, ["landed_at", "upload_file", "line_number"])
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     SS.run_scoring_stream(spark, landing + "/*", attempts, out, cp, max_files_per_trigger=1)
-    got = spark.read.parquet(f"{out}/scored")
+    got = SS.scored_lines(spark, out)
     batch = SS.score_lines(U.convert_lines(U.distinct_lines(uploads)), attempts)
     assert sorted(got.collect(), key=repr) == sorted(batch.collect(), key=repr)
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    quarantined = SS.quarantined_lines(spark, out).count()
     assert quarantined == U.rejected_lines(U.convert_lines(U.distinct_lines(uploads))).count()
