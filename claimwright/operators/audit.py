@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.functions.filters import spread_rows, where_once
+
 _ENTRY_COUNT = 6
 
 
@@ -48,7 +50,7 @@ def _entry_fired(e: Column) -> Column:
 def explain_rules(score_log: DataFrame) -> DataFrame:
     """One row per rule entry of each readable decision path."""
     v = _parsed(F.col("ai_decision_path"))
-    staged = score_log.select(
+    staged = spread_rows(score_log).select(
         "batch_id", "claim_id",
         _entries(v).alias("_entries"),
         F.when(~_is_array(v), F.try_variant_get(v, "$.fraud_score", "double")).alias("path_fraud_score"),
@@ -74,7 +76,7 @@ def audit_path_consistency(score_log: DataFrame) -> DataFrame:
     """Score-log rows whose decision path is missing, unreadable, legacy or disagrees."""
     path = F.col("ai_decision_path")
     v = _parsed(path)
-    staged = score_log.select(
+    staged = spread_rows(score_log).select(
         "batch_id", "claim_id", "ai_fraud_score", "ai_triage_category", path.alias("_path"),
         v.alias("_v"),
     ).withColumn("_entries", _entries(F.col("_v")))
@@ -100,4 +102,5 @@ def audit_path_consistency(score_log: DataFrame) -> DataFrame:
         .when(~F.round(fired_sum, 2).eqNullSafe(stored), F.lit("weight_sum_mismatch"))
         .when(~path_tier.eqNullSafe(F.col("ai_triage_category")), F.lit("tier_mismatch"))
     )
-    return staged.select("batch_id", "claim_id", issue.alias("issue")).where(F.col("issue").isNotNull())
+    issues = staged.select("batch_id", "claim_id", issue.alias("issue"))
+    return where_once(issues, F.col("issue").isNotNull())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from claimwright import rules as R
 from claimwright.functions import documents as D
 from claimwright.functions import scoring as S
+from claimwright.functions.filters import spread_rows
 from claimwright.functions.replies import with_parsed_reply
 from claimwright.session import ship_package
 
@@ -41,9 +42,13 @@ def distinct_attempts(replies: DataFrame) -> DataFrame:
 
 
 def parse_model_replies(replies: DataFrame) -> DataFrame:
-    """Every distinct attempt with its parse outcome and, if unusable, why."""
-    parsed = with_parsed_reply(distinct_attempts(replies), "reply")
-    return parsed.select(*PARSE_COLUMNS, "model", "prompt_version", "requested_at")
+    """Every distinct attempt with its parse outcome and, if unusable, why.
+
+    Replies are parsed where they are read, spread over all cores, and
+    verbatim copies are dropped afterwards; a copy parses to the same result.
+    """
+    parsed = with_parsed_reply(spread_rows(replies), "reply")
+    return distinct_attempts(parsed.select(*PARSE_COLUMNS, "model", "prompt_version", "requested_at"))
 
 
 def reply_quality_by_model(parsed: DataFrame) -> DataFrame:
