@@ -244,3 +244,32 @@ SELECT f.ai_prompt_version AS from_version, l.ai_prompt_version AS to_version,
   CAST(count(*) FILTER (WHERE l.ai_fraud_score > f.ai_fraud_score) AS BIGINT) AS moved_up
 FROM f JOIN l USING (claim_id) GROUP BY ALL
 """
+
+MERGE_SCORE_RESULTS_SQL = CURRENT_SCORE_CTE + "SELECT * FROM merged"
+
+LOOKUP_CLAIMS_SQL = CURRENT_SCORE_CTE + """
+SELECT * FROM merged
+WHERE claim_id IN (SELECT claim_id FROM adjuster_decisions WHERE claim_id IS NOT NULL)
+"""
+
+FILTER_OPTIONS_SQL = CURRENT_SCORE_CTE + """
+, q AS (SELECT * FROM merged WHERE ai_fraud_score IS NOT NULL),
+v AS (
+  SELECT DISTINCT 'triage' AS kind, ai_triage_category AS value FROM q WHERE ai_triage_category IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'incident_type', incident_type FROM q WHERE incident_type IS NOT NULL)
+SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY value) + 1 AS INTEGER) AS position, value FROM v
+UNION ALL SELECT 'triage', 1, 'All' UNION ALL SELECT 'incident_type', 1, 'All'
+"""
+
+CLAIM_DETAIL_SQL = CURRENT_SCORE_CTE + """
+SELECT claim_id, claimant_name, incident_type, collision_type, incident_severity, incident_date, incident_state,
+  incident_city, auto_make, auto_model, auto_year,
+  CASE WHEN total_claim_amount_usd IS NOT NULL THEN format('${:,.2f}', total_claim_amount_usd) END AS amount_display,
+  police_report_available, witnesses, bodily_injuries, ai_fraud_score AS fraud_score, ai_triage_category,
+  coalesce(ai_initial_notes, '') AS notes,
+  coalesce(nullif(ai_recommended_action, ''), 'N/A') AS action,
+  coalesce(nullif(claim_narrative, ''), 'No narrative available.') AS narrative,
+  coalesce(nullif(police_report_text, ''), 'No police report available.') AS police_report
+FROM merged WHERE ai_fraud_score IS NOT NULL
+"""

@@ -224,3 +224,50 @@ SELECT n.claim_id, CAST(row_count AS BIGINT) AS row_count, CAST(distinct_rows AS
 FROM n JOIN d ON n.claim_id IS NOT DISTINCT FROM d.claim_id
 WHERE n.claim_id IS NULL OR row_count >= 2
 """
+
+CHECKLIST_SQL = ("['Police_Report.pdf', 'Repair_Estimate.pdf', 'Medical_Bills.pdf', 'Witness_Statement.pdf', "
+                 "'Damage_Photos.jpg', 'Vehicle_Registration.pdf', 'Drivers_License.pdf', 'Third_Party_Statement.pdf']")
+
+DOCUMENTS_CTE = RULE_FLAGS_CTE + f"""
+, docs AS (
+  SELECT *, coalesce(nullif(array_to_string(submitted_docs, ', '), ''), 'None') AS docs_list,
+    list_filter({CHECKLIST_SQL}, lambda x: NOT coalesce(list_contains(coalesce(submitted_docs, []), x), false))
+      AS missing_documents
+  FROM tiered
+)
+"""
+
+DOCUMENT_CHECK_SQL = DOCUMENTS_CTE + """
+SELECT claim_id, docs_list, missing_documents, CAST(len(missing_documents) AS INTEGER) AS missing_count FROM docs
+"""
+
+RECOMMENDED_ACTION_SQL = DOCUMENTS_CTE + """
+, m AS (SELECT *, array_to_string(missing_documents, ', ') AS mt, len(missing_documents) > 0 AS has_m FROM docs)
+SELECT claim_id, triage_category,
+  CASE triage_category
+    WHEN 'Low_Standard_Review' THEN 'Claim looks good for processing. Documents submitted: ' || docs_list || '. '
+      || CASE WHEN has_m THEN 'However the following documents are missing: ' || mt
+              || '. Request from claimant before approving.'
+         ELSE 'All key documents are present. Recommend approval subject to adjuster review.' END
+    ELSE CASE triage_category WHEN 'Medium_Needs_Review' THEN 'Additional review needed.'
+           WHEN 'High_Escalate' THEN 'Escalation required.' ELSE 'Fraud suspected.' END
+      || ' Documents submitted: ' || docs_list || '.'
+      || CASE WHEN has_m THEN ' Missing documents: ' || mt || '.' ELSE '' END || ' '
+      || CASE triage_category WHEN 'Medium_Needs_Review' THEN 'Schedule adjuster review call with claimant.'
+           WHEN 'High_Escalate' THEN 'Escalate to senior adjuster. Do not process until fully reviewed.'
+           ELSE 'Flag for Special Investigations Unit immediately. Suspend all claim processing.' END
+  END AS recommended_action
+FROM m
+"""
+
+MISSING_DOCUMENTS_BY_TIER_SQL = DOCUMENTS_CTE + f"""
+, tiers AS (SELECT triage_category, count(*) AS tier_claims FROM docs GROUP BY triage_category),
+pairs AS (SELECT triage_category, tier_claims, unnest({CHECKLIST_SQL}) AS document FROM tiers)
+SELECT p.triage_category, p.document,
+  CAST((SELECT count(*) FROM docs d WHERE d.triage_category = p.triage_category
+        AND list_contains(d.missing_documents, p.document)) AS BIGINT) AS missing,
+  CAST(p.tier_claims AS BIGINT) AS tier_claims,
+  (SELECT count(*) FROM docs d WHERE d.triage_category = p.triage_category
+        AND list_contains(d.missing_documents, p.document)) / p.tier_claims AS share
+FROM pairs p
+"""

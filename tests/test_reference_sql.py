@@ -32,6 +32,13 @@ CASES = {
     "backlog_count": (backlog.backlog_count, backlog.BACKLOG_COUNT_SQL),
     "backlog_by_incident_month": (backlog.backlog_by_incident_month, backlog.BACKLOG_BY_INCIDENT_MONTH_SQL),
     "validate_decisions": (decisions.validate_decisions, decisions.VALIDATE_DECISIONS_SQL),
+    "merge_score_results": (current.current_claims, current.MERGE_SCORE_RESULTS_SQL),
+    "lookup_claims": (current.lookup_claims, current.LOOKUP_CLAIMS_SQL),
+    "filter_options": (current.filter_options, current.FILTER_OPTIONS_SQL),
+    "claim_detail": (current.claim_detail, current.CLAIM_DETAIL_SQL),
+    "document_check": (reports.document_check, reports.DOCUMENT_CHECK_SQL),
+    "recommended_action": (reports.recommended_action, reports.RECOMMENDED_ACTION_SQL),
+    "missing_documents_by_tier": (reports.missing_documents_by_tier, reports.MISSING_DOCUMENTS_BY_TIER_SQL),
 }
 
 
