@@ -21,14 +21,20 @@ _PART = "_range_part"
 
 
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, lazy: bool = False) -> DataFrame:
     """Add ``name`` = 1 + number of rows strictly before each row in ``order``.
 
     The range-partitioned rows are checkpointed once with their range number
-    stored as a column, so the local ranks and the per-range sizes are
-    computed from the very same ranges, and a lost executor recomputes from
-    the checkpoint rather than re-sampling the ranges.
+    stored as a column, so the local ranks and the per-range sizes come from
+    the very same ranges, and a lost executor recomputes from the checkpoint
+    rather than re-sampling them.
+
+    ``lazy`` is for views that must read their sources each time they are
+    queried, so nothing may be materialised when they are defined: the rank is
+    then a plain ``rank()`` over one window, which ranks in a single task.
     """
+    if lazy:
+        return df.withColumn(name, F.rank().over(Window.orderBy(*order)).cast("int"))
     spark = df.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

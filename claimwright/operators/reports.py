@@ -42,7 +42,7 @@ def claims_dashboard(claims: DataFrame) -> DataFrame:
 
 
 def high_value_pending(claims: DataFrame, as_of: dt.date = dt.date(2024, 2, 1),
-                       min_amount: float = 50000) -> DataFrame:
+                       min_amount: float = 50000, lazy: bool = False) -> DataFrame:
     """Pending claims above ``min_amount``, largest first, with days since the incident."""
     rows = claims.where(
         (F.col("processing_status") == R.PENDING) & (F.col("total_claim_amount_usd") > F.lit(min_amount))
@@ -52,18 +52,18 @@ def high_value_pending(claims: DataFrame, as_of: dt.date = dt.date(2024, 2, 1),
         F.datediff(F.lit(as_of), F.col("incident_date")).cast("int").alias("days_since_incident"),
     )
     return with_global_rank(
-        rows, [F.col("total_claim_amount_usd").desc_nulls_last(), F.col("claim_id").asc_nulls_last()]
+        rows, [F.col("total_claim_amount_usd").desc_nulls_last(), F.col("claim_id").asc_nulls_last()], lazy=lazy
     )
 
 
-def fraud_risk(claims: DataFrame) -> DataFrame:
+def fraud_risk(claims: DataFrame, lazy: bool = False) -> DataFrame:
     """Claims labelled as fraud, largest amount first, with the facts the rules read."""
     rows = claims.where(F.col("fraud_reported") == "Y").select(
         "claim_id", "claimant_name", "incident_type", "total_claim_amount_usd", "incident_state",
         "months_as_customer", "witnesses", "police_report_available", "bodily_injuries",
     )
     return with_global_rank(
-        rows, [F.col("total_claim_amount_usd").desc_nulls_last(), F.col("claim_id").asc_nulls_last()]
+        rows, [F.col("total_claim_amount_usd").desc_nulls_last(), F.col("claim_id").asc_nulls_last()], lazy=lazy
     )
 
 
@@ -95,11 +95,12 @@ def register_views(spark: SparkSession, current_claims: DataFrame,
                    as_of: dt.date = dt.date(2024, 2, 1), min_amount: float = 50000) -> list[str]:
     """Register the three report views over ``current_claims`` in the session catalog.
 
-    The views are lazy: they read the current claims each time they are queried.
+    The views are lazy: they read the current claims each time they are
+    queried, so their ranks are computed at query time in one window.
     """
     claims_dashboard(current_claims).createOrReplaceTempView(VIEW_NAMES[0])
-    high_value_pending(current_claims, as_of, min_amount).createOrReplaceTempView(VIEW_NAMES[1])
-    fraud_risk(current_claims).createOrReplaceTempView(VIEW_NAMES[2])
+    high_value_pending(current_claims, as_of, min_amount, lazy=True).createOrReplaceTempView(VIEW_NAMES[1])
+    fraud_risk(current_claims, lazy=True).createOrReplaceTempView(VIEW_NAMES[2])
     return list(VIEW_NAMES)
 
 
