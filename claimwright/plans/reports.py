@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwright.operators import profiling, reports, scoring
+from claimwright.operators import monitoring, profiling, reports, scoring
 from claimwright.sources.tables import read_table
 
 AS_OF = dt.date(2024, 2, 1)
@@ -92,6 +92,14 @@ def approx_top_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.top_policies(_claims(spark, data_dir), 20)
 
 
+def scoring_drift_by_prompt_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.scoring_drift_by_prompt_version(read_table(spark, data_dir, "score_log"))
+
+
+def document_completeness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.document_completeness_trend(_claims(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views named after the tables.
 
@@ -271,3 +279,22 @@ SELECT p.triage_category, p.document,
         AND list_contains(d.missing_documents, p.document)) / p.tier_claims AS share
 FROM pairs p
 """
+
+SCORING_DRIFT_BY_PROMPT_VERSION_SQL = """
+SELECT ai_prompt_version, CAST(date_trunc('month', ai_processed_at) AS DATE) AS scored_month,
+  CAST(count(*) AS BIGINT) AS scores,
+  CAST(round(avg(CAST(ai_fraud_score AS DECIMAL(24,10))), 2) AS DOUBLE) AS avg_fraud_score,
+  count(*) FILTER (WHERE ai_triage_category = 'Critical_Fraud_Suspected') / count(*) AS critical_share,
+  count(*) FILTER (WHERE ai_triage_category = 'High_Escalate') / count(*) AS high_share,
+  count(*) FILTER (WHERE ai_triage_category = 'Medium_Needs_Review') / count(*) AS medium_share,
+  count(*) FILTER (WHERE ai_triage_category = 'Low_Standard_Review') / count(*) AS low_share
+FROM score_log GROUP BY 1, 2
+"""
+
+DOCUMENT_COMPLETENESS_TREND_SQL = DOCUMENTS_CTE + """
+SELECT CAST(date_trunc('month', incident_date) AS DATE) AS incident_month, triage_category,
+  CAST(count(*) AS BIGINT) AS claims, CAST(count(*) FILTER (WHERE len(missing_documents) = 0) AS BIGINT) AS complete,
+  avg(len(missing_documents)) AS avg_missing_documents,
+  count(*) FILTER (WHERE len(missing_documents) = 0) / count(*) AS complete_share
+FROM docs GROUP BY 1, 2
+"""

@@ -39,6 +39,9 @@ CASES = {
     "document_check": (reports.document_check, reports.DOCUMENT_CHECK_SQL),
     "recommended_action": (reports.recommended_action, reports.RECOMMENDED_ACTION_SQL),
     "missing_documents_by_tier": (reports.missing_documents_by_tier, reports.MISSING_DOCUMENTS_BY_TIER_SQL),
+    "scoring_drift_by_prompt_version": (reports.scoring_drift_by_prompt_version,
+                                        reports.SCORING_DRIFT_BY_PROMPT_VERSION_SQL),
+    "document_completeness_trend": (reports.document_completeness_trend, reports.DOCUMENT_COMPLETENESS_TREND_SQL),
 }
 
 
