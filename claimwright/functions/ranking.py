@@ -1,13 +1,11 @@
 """Ranking a large frame without funnelling it through one task.
 
 ``rank()`` over a window with no partition key moves every row to a single
-task.  ``with_global_rank`` instead range-partitions the rows on the sort key,
-ranks each range locally and adds the number of rows in all earlier ranges.
-Equal sort keys always fall in the same range, so ties share a rank exactly as
-with ``rank()``.  The rows are checkpointed to the session's checkpoint
-directory between the range split and the ranking.  The offset table has one
-row per range partition, a bound fixed by the partition count, so
-broadcasting it is safe.
+task.  ``with_global_rank`` instead counts the rows of each distinct sort key,
+range-partitions those keys, sums the counts of the smaller keys within each
+range and adds the rows of all earlier ranges.  Rows with equal keys share a
+rank exactly as with ``rank()``.  The offset table has one row per range
+partition, a bound fixed by the partition count, so broadcasting it is safe.
 """
 
 from __future__ import annotations
@@ -20,14 +18,19 @@ from claimwright.sources.storage import work_root
 _PART = "_range_part"
 
 
-def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
+def with_global_rank(df: DataFrame, order: list[Column], keys: list[str], name: str = "rank",
                      partitions: int | None = None, lazy: bool = False) -> DataFrame:
     """Add ``name`` = 1 + number of rows strictly before each row in ``order``.
 
-    The range-partitioned rows are checkpointed once with their range number
-    stored as a column, so the local ranks and the per-range sizes come from
-    the very same ranges, and a lost executor recomputes from the checkpoint
-    rather than re-sampling them.
+    ``keys`` are the columns ``order`` sorts on.  Rows are first counted per
+    distinct key, an aggregation that combines map-side, so a key carried by
+    a large share of the rows is one counted row from then on.  The distinct
+    keys are range-partitioned and checkpointed with their range number
+    stored, so the per-range sizes and the positions within each range come
+    from the very same ranges, and a lost executor recomputes from the
+    checkpoint rather than re-sampling them.  A key's rank is 1 + the rows of
+    all smaller keys; rows get it back through an equi-join on the key, which
+    adaptive execution splits if one key is hot.
 
     ``lazy`` is for views that must read their sources each time they are
     queried, so nothing may be materialised when they are defined: the rank is
@@ -38,15 +41,19 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     spark = df.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
-    local = ranged.withColumn("_local_rank", F.rank().over(Window.partitionBy(_PART).orderBy(*order)))
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    ranked = local.join(F.broadcast(offsets), _PART)
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_local_rank")).cast("int")).drop(
-        _PART, "_local_rank", "_offset"
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = counted.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    in_range = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_rows").over(in_range), F.lit(0)))
+    sizes = ranged.groupBy(_PART).agg(F.sum("_rows").alias("_range_rows"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PART, F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_offset"))
+    key_ranks = local.join(F.broadcast(offsets), _PART).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        (F.col("_offset") + F.col("_before") + 1).cast("int").alias(name),
     )
+    condition = [df[k].eqNullSafe(key_ranks[f"_k_{k}"]) for k in keys]
+    return df.join(key_ranks, condition, "inner").drop(*[f"_k_{k}" for k in keys])
 
 
 def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

@@ -30,7 +30,8 @@ def scored_rows(current: DataFrame) -> DataFrame:
 def review_queue(current: DataFrame) -> DataFrame:
     """Scored current claims, highest fraud score first, with a tie-sharing rank."""
     rows = scored_rows(current).select(*QUEUE_COLUMNS)
-    return with_global_rank(rows, [F.col("ai_fraud_score").desc(), F.col("claim_id").asc()])
+    return with_global_rank(rows, [F.col("ai_fraud_score").desc(), F.col("claim_id").asc()],
+                            ["ai_fraud_score", "claim_id"])
 
 
 def filter_queue(queue: DataFrame, triage: str = ALL, incident_type: str = ALL) -> DataFrame:

@@ -52,7 +52,8 @@ def high_value_pending(claims: DataFrame, as_of: dt.date = dt.date(2024, 2, 1),
         F.datediff(F.lit(as_of), F.col("incident_date")).cast("int").alias("days_since_incident"),
     )
     return with_global_rank(
-        rows, [F.col("total_claim_amount_usd").desc_nulls_last(), F.col("claim_id").asc_nulls_last()], lazy=lazy
+        rows, [F.col("total_claim_amount_usd").desc_nulls_last(), F.col("claim_id").asc_nulls_last()],
+        ["total_claim_amount_usd", "claim_id"], lazy=lazy,
     )
 
 
@@ -63,7 +64,8 @@ def fraud_risk(claims: DataFrame, lazy: bool = False) -> DataFrame:
         "months_as_customer", "witnesses", "police_report_available", "bodily_injuries",
     )
     return with_global_rank(
-        rows, [F.col("total_claim_amount_usd").desc_nulls_last(), F.col("claim_id").asc_nulls_last()], lazy=lazy
+        rows, [F.col("total_claim_amount_usd").desc_nulls_last(), F.col("claim_id").asc_nulls_last()],
+        ["total_claim_amount_usd", "claim_id"], lazy=lazy,
     )
 
 

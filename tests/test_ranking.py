@@ -15,11 +15,21 @@ def test_global_rank_matches_window_rank(spark):
     rows = [(rng.choice([None, 0.1, 0.2, 0.35, 0.5]), rng.choice(["a", "b", "c", None, "d"])) for _ in range(3000)]
     df = spark.createDataFrame(rows, "score double, key string")
     order = [F.col("score").desc_nulls_last(), F.col("key").asc_nulls_last()]
-    got = with_global_rank(df, order, partitions=7).groupBy("score", "key", "rank").count()
+    got = with_global_rank(df, order, ["score", "key"], partitions=7).groupBy("score", "key", "rank").count()
     want = df.withColumn("rank", F.rank().over(Window.orderBy(*order))).groupBy("score", "key", "rank").count()
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
 def test_global_rank_on_empty_frame(spark):
     df = spark.createDataFrame([], "score double, key string")
-    assert with_global_rank(df, [F.col("score").desc()]).count() == 0
+    assert with_global_rank(df, [F.col("score").desc()], ["score"]).count() == 0
+
+
+def test_hot_key_rank(spark):
+    # One key carries most rows; ranks must still match rank() exactly.
+    rows = [(0.5, "hot")] * 2000 + [(0.1 * (i % 7), f"k{i % 50}") for i in range(500)] + [(None, None)] * 30
+    df = spark.createDataFrame(rows, "score double, key string")
+    order = [F.col("score").desc_nulls_last(), F.col("key").asc_nulls_first()]
+    got = with_global_rank(df, order, ["score", "key"], partitions=5).groupBy("score", "key", "rank").count()
+    want = df.withColumn("rank", F.rank().over(Window.orderBy(*order))).groupBy("score", "key", "rank").count()
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
