@@ -42,6 +42,12 @@ CASES = {
     "scoring_drift_by_prompt_version": (reports.scoring_drift_by_prompt_version,
                                         reports.SCORING_DRIFT_BY_PROMPT_VERSION_SQL),
     "document_completeness_trend": (reports.document_completeness_trend, reports.DOCUMENT_COMPLETENESS_TREND_SQL),
+    "decision_agreement": (decisions.decision_agreement, decisions.DECISION_AGREEMENT_SQL),
+    "override_audit": (decisions.override_audit, decisions.OVERRIDE_AUDIT_SQL),
+    "apply_adjuster_decisions": (decisions.apply_adjuster_decisions, decisions.APPLY_ADJUSTER_DECISIONS_SQL),
+    "adjuster_agreement_by_tier": (decisions.adjuster_agreement_by_tier, decisions.ADJUSTER_AGREEMENT_BY_TIER_SQL),
+    "decision_revisions": (decisions.decision_revisions, decisions.DECISION_REVISIONS_SQL),
+    "review_turnaround": (decisions.review_turnaround, decisions.REVIEW_TURNAROUND_SQL),
 }
 
 
