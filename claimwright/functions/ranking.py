@@ -64,3 +64,37 @@ def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFr
 def small_dense_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """``rank()`` over a small aggregated frame (one row per category group)."""
     return df.withColumn(name, F.rank().over(Window.orderBy(*order)).cast("int"))
+
+
+def has_descent(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Per ``key``: whether ``value`` ever strictly decreases along ascending ``order``.
+
+    Some pair with the larger ``order`` but a strictly smaller ``value`` exists
+    exactly when some consecutive pair goes down.  Rows are range-partitioned
+    on (key, order), so one key with very many rows spans several ranges;
+    consecutive pairs inside a range are compared with a window over that
+    range's rows of the key, and pairs across a range boundary through a
+    summary with one row per key and range.  ``order`` values are unique per
+    key.  The ranged rows are checkpointed so both steps see the same ranges.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.select(key, order, value).repartitionByRange(n, F.col(key), F.col(order))
+        .withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    )
+    inside = Window.partitionBy(_PART, key).orderBy(order)
+    local = ranged.withColumn("_down", F.col(value) < F.lag(value).over(inside))
+    per_range = local.groupBy(key, _PART).agg(
+        F.max(F.col("_down").cast("int")).alias("_down"),
+        F.min_by(value, order).alias("_first"),
+        F.max_by(value, order).alias("_last"),
+    )
+    # At most one row per key and range: this window is bounded by the range count.
+    across = Window.partitionBy(key).orderBy(_PART)
+    edges = per_range.withColumn("_edge", F.col("_first") < F.lag("_last").over(across))
+    return edges.groupBy(key).agg(
+        (F.greatest(F.coalesce(F.max("_down"), F.lit(0)), F.coalesce(F.max(F.col("_edge").cast("int")), F.lit(0)))
+         == 1).alias("descends")
+    )

@@ -8,10 +8,11 @@ greater ``decision_id``, whatever order the rows arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright import rules as R
+from claimwright.functions.ranking import has_descent
 from claimwright.functions.text import decision_words, is_blank, strip_ws
 from claimwright.operators.scores import current_scores, left_join_on_claim
 
@@ -127,26 +128,23 @@ def override_audit(reviewed: DataFrame) -> DataFrame:
 def decision_revisions(reviewed: DataFrame) -> DataFrame:
     """Claims decided more than once: first and final decision, change, order.
 
-    ``out_of_order`` holds when a later submission (larger id) carries a strictly
-    earlier time; that happens exactly when some consecutive pair in id order
-    goes back in time, which a lag over the claim's decisions finds.
+    ``out_of_order`` holds when a later submission (larger id) carries a
+    strictly earlier time (:func:`has_descent`).  First and final decisions
+    are grouped ``min_by`` / ``max_by`` picks, so no claim's decisions are ever
+    gathered in one task.
     """
     valid = reviewed.where(F.col("reject_reason").isNull())
-    by_id = Window.partitionBy("claim_id").orderBy("decision_id")
-    stepped = valid.withColumn(
-        "_back", F.col("submitted_at") < F.lag("submitted_at").over(by_id)
-    )
     order = F.struct("submitted_at", "decision_id")
-    agg = stepped.groupBy("claim_id").agg(
+    agg = valid.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("decisions"),
         F.min_by("decision", order).alias("first_decision"),
         F.max_by("decision", order).alias("final_decision"),
-        F.coalesce(F.max(F.col("_back").cast("int")), F.lit(0)).alias("_back"),
-    )
-    return agg.where(F.col("decisions") >= 2).select(
+    ).where(F.col("decisions") >= 2)
+    back = has_descent(valid, "claim_id", "decision_id", "submitted_at")
+    return agg.join(back, "claim_id").select(
         "claim_id", F.col("decisions").cast("bigint"), "first_decision", "final_decision",
         (F.col("first_decision") != F.col("final_decision")).alias("changed"),
-        (F.col("_back") == 1).alias("out_of_order"),
+        F.col("descends").alias("out_of_order"),
     )
 
 

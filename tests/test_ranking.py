@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.ranking import with_global_rank
+from claimwright.functions.ranking import has_descent, with_global_rank
 
 
 def test_global_rank_matches_window_rank(spark):
@@ -33,3 +33,23 @@ def test_hot_key_rank(spark):
     got = with_global_rank(df, order, ["score", "key"], partitions=5).groupBy("score", "key", "rank").count()
     want = df.withColumn("rank", F.rank().over(Window.orderBy(*order))).groupBy("score", "key", "rank").count()
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_descent_across_ranges(spark):
+    rng = random.Random(3)
+    rows = []
+    for k in range(40):
+        size = 400 if k == 0 else rng.randint(1, 6)  # key 0 is hot and spans ranges
+        values = sorted(rng.randint(0, 50) for _ in range(size))
+        if k % 3 == 0 and size > 1:
+            i = rng.randrange(size - 1)
+            values[i], values[i + 1] = values[i + 1] + 1, values[i]
+        rows += [(f"c{k}", j, values[j]) for j in range(size)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    got = {r["k"]: r["descends"] for r in has_descent(df, "k", "o", "v").collect()}
+    want = {}
+    for k, o, v in rows:
+        want.setdefault(k, []).append((o, v))
+    for k, pairs in want.items():
+        vs = [v for _, v in sorted(pairs)]
+        assert got[k] == any(b < a for a, b in zip(vs, vs[1:])), k
