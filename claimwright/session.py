@@ -10,13 +10,17 @@ import zipfile
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
-# splits skewed partitions at run time, and timestamps are UTC wall-clock.
+# splits skewed partitions at run time, timestamps are UTC wall-clock, and
+# streaming state (one winning decision per claim, landed-line keys within the
+# watermark) lives in RocksDB, off the JVM heap, so it can outgrow memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 _SHIPPED: set[str] = set()
