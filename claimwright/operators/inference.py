@@ -96,8 +96,15 @@ def decision_path(score: Column, tier: Column, flags: dict[str, Column], model:
 
 
 def score_rows(rows: DataFrame, narrative_flag: Column, notes: Column, model: Column,
-               prompt_version: Column, now: dt.datetime, carry: list[str] | None = None) -> DataFrame:
-    """Score claims rows with the six rules; the narrative flag comes from a reply."""
+               prompt_version: Column, now: dt.datetime, carry: list | None = None,
+               model_action: Column | None = None) -> DataFrame:
+    """Score claims rows with the six rules; the narrative flag comes from a reply.
+
+    The recommended action is the final tier's template filled with the
+    claim's documents.  With ``model_action`` given, the model's own action
+    text is stored instead; it was written for the model's own tier, which
+    scoring discards, so it may disagree with the final tier.
+    """
     flagged = S.with_rule_flags(rows).withColumn("r6", F.coalesce(narrative_flag, F.lit(False)))
     scored = flagged.withColumn("_score", S.final_score("r6")).withColumn(
         "_tier", S.triage_tier(F.col("_score"), F.col("total_claim_amount_usd"))
@@ -110,7 +117,8 @@ def score_rows(rows: DataFrame, narrative_flag: Column, notes: Column, model: Co
         F.col("_tier").alias("ai_triage_category"),
         S.routed_status(F.col("_tier")).alias("processing_status"),
         notes.alias("ai_initial_notes"),
-        D.recommended_action(F.col("_tier"), D.docs_list(docs), D.missing_documents(docs)).alias(
+        (model_action if model_action is not None
+         else D.recommended_action(F.col("_tier"), D.docs_list(docs), D.missing_documents(docs))).alias(
             "ai_recommended_action"
         ),
         decision_path(F.col("_score"), F.col("_tier"), flags, model, prompt_version).alias("ai_decision_path"),
@@ -124,8 +132,11 @@ def score_rows(rows: DataFrame, narrative_flag: Column, notes: Column, model: Co
 ATTEMPT_COLUMNS = ["attempt_id", "model", "prompt_version", "reject_reason"]
 
 
+ACTION_SOURCES = ("template", "model")
+
+
 def score_with_attempts(backlog: DataFrame, attempts: DataFrame, now: dt.datetime,
-                        carry: list | None = None) -> DataFrame:
+                        carry: list | None = None, action_source: str = "template") -> DataFrame:
     """Outcome of offering each backlog claim one attempt: its score or why not.
 
     ``attempts`` has one row per claim_id with the parse columns, model and
@@ -133,11 +144,16 @@ def score_with_attempts(backlog: DataFrame, attempts: DataFrame, now: dt.datetim
     the ``carry`` columns and the attempt's id, model, prompt version and
     ``reject_reason``; rows with a reason are not scored and their score
     columns are to be ignored.  A claim with no attempt gives no row.
+    ``action_source`` "template" builds the action from the final tier,
+    "model" keeps the reply's own action text.
     """
+    if action_source not in ACTION_SOURCES:
+        raise ValueError(f"action_source must be one of {ACTION_SOURCES}")
     joined = backlog.join(attempts, "claim_id")
     return score_rows(
         joined, F.col("narrative_inconsistent"), F.col("initial_notes"), F.col("model"),
         F.col("prompt_version"), now, [*(carry or []), *ATTEMPT_COLUMNS],
+        F.col("model_action") if action_source == "model" else None,
     )
 
 
