@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -47,9 +48,9 @@ def test_intake_stream_counts_each_line_once_and_resumes(spark, uploads, tmp_pat
     log, cp = str(tmp_path / "log"), str(tmp_path / "cp")
     # First run sees three files, the second run the last one.
     for p in parts[:3]:
-        os.rename(p, os.path.join(landing, os.path.basename(p)))
+        shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
     SI.run_intake_stream(spark, landing + "/*", log, cp, max_files_per_trigger=1)
-    os.rename(parts[3], os.path.join(landing, os.path.basename(parts[3])))
+    shutil.copytree(parts[3], os.path.join(landing, os.path.basename(parts[3])))
     SI.run_intake_stream(spark, landing + "/*", log, cp, max_files_per_trigger=1)
     got = sorted(SI.daily_counts(spark.read.parquet(log)).collect())
     want = sorted(_batch_daily(uploads).collect())
@@ -83,3 +84,37 @@ def test_scoring_stream_equals_batch(spark, uploads, tmp_path):
     assert sorted(got.collect(), key=repr) == sorted(batch.collect(), key=repr)
     quarantined = SS.quarantined_lines(spark, out).count()
     assert quarantined == U.rejected_lines(U.convert_lines(U.distinct_lines(uploads))).count()
+
+
+def test_scoring_and_decision_streams_resume(spark, uploads, tmp_path):
+    folder = data_dir("odd")
+    attempts = I.first_attempts(I.parse_model_replies(read_table(spark, folder, "model_replies")))
+    staging = str(tmp_path / "staging")
+    parts = _land(uploads, staging, 3, ["landed_at", "upload_file", "line_number"])
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    shutil.copytree(parts[0], os.path.join(landing, os.path.basename(parts[0])))
+    SS.run_scoring_stream(spark, landing + "/*", attempts, out, cp, max_files_per_trigger=1)
+    for p in parts[1:]:
+        shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
+    SS.run_scoring_stream(spark, landing + "/*", attempts, out, cp, max_files_per_trigger=1)
+    batch = SS.score_lines(U.convert_lines(U.distinct_lines(uploads)), attempts)
+    assert sorted(SS.scored_lines(spark, out).collect(), key=repr) == sorted(batch.collect(), key=repr)
+
+    decisions = read_table(spark, folder, "adjuster_decisions")
+    claims = read_table(spark, folder, "claims")
+    score_log = read_table(spark, folder, "score_log")
+    dstage = str(tmp_path / "dstage")
+    dparts = _land(decisions, dstage, 4, ["decision_id"])
+    dland = str(tmp_path / "dland")
+    os.makedirs(dland)
+    winners, dcp = str(tmp_path / "winners"), str(tmp_path / "dcp")
+    for p in dparts[:2]:
+        shutil.copytree(p, os.path.join(dland, os.path.basename(p)))
+    SD.run_decision_stream(spark, dland + "/*", claims, score_log, winners, dcp, max_files_per_trigger=1)
+    for p in dparts[2:]:
+        shutil.copytree(p, os.path.join(dland, os.path.basename(p)))
+    SD.run_decision_stream(spark, dland + "/*", claims, score_log, winners, dcp, max_files_per_trigger=1)
+    want = review.apply_adjuster_decisions(review.reviewed_decisions(decisions, claims, score_log))
+    assert sorted(SD.applied_decisions(spark, winners).collect(), key=repr) == sorted(want.collect(), key=repr)
