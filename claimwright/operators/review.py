@@ -22,14 +22,26 @@ BLANK_ADJUSTER = "blank_adjuster"
 BLANK_REMARKS = "blank_remarks"
 
 
+def _decided_ids(trimmed: DataFrame) -> DataFrame:
+    return trimmed.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
+
+
 def validate_decisions(decisions: DataFrame, claims: DataFrame) -> DataFrame:
-    """All submissions with trimmed ids and their first reject reason (or NULL)."""
-    known = claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct().withColumn(
-        "_known", F.lit(True)
-    )
+    """All submissions with trimmed ids and their first reject reason (or NULL).
+
+    For a batch of submissions, only claim ids that some submission names are
+    looked up: the claims' id column is semi-joined with the decided ids
+    (broadcast by adaptive execution when they turn out small), so the ids of
+    all other claims are never shuffled.  A stream of submissions is matched
+    against all claim ids.
+    """
     trimmed = decisions.withColumn("claim_id", strip_ws(F.col("claim_id"))).withColumn(
         "adjuster_id", strip_ws(F.col("adjuster_id"))
     )
+    ids = claims.select("claim_id").where(F.col("claim_id").isNotNull())
+    if not trimmed.isStreaming:
+        ids = ids.join(_decided_ids(trimmed), "claim_id", "left_semi")
+    known = ids.distinct().withColumn("_known", F.lit(True))
     joined = left_join_on_claim(trimmed, known)
     reason = (
         F.when(F.col("_known").isNull(), F.lit(UNKNOWN_CLAIM))
@@ -51,8 +63,12 @@ def with_agreement(validated: DataFrame, score_log: DataFrame) -> DataFrame:
     The override is recorded as 'Yes' only when the decision disagrees and an
     override was requested; its reason is kept only then.
     """
+    # Only decided claims need their current score (for a batch of decisions).
+    decided_log = score_log if validated.isStreaming else score_log.join(
+        _decided_ids(validated), "claim_id", "left_semi"
+    )
     current = current_scores(
-        score_log, ["batch_id", "ai_processed_at", "ai_recommended_action", "ai_triage_category"]
+        decided_log, ["batch_id", "ai_processed_at", "ai_recommended_action", "ai_triage_category"]
     ).select("claim_id", "ai_recommended_action", "ai_triage_category")
     joined = left_join_on_claim(validated, current)
     valid = F.col("reject_reason").isNull()
