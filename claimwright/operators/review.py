@@ -191,7 +191,8 @@ def adjuster_workload(reviewed: DataFrame) -> DataFrame:
 
 def review_turnaround(applied: DataFrame, score_log: DataFrame) -> DataFrame:
     """Hours from the current score to the applied decision, per current tier."""
-    current = current_scores(score_log, ["batch_id", "ai_processed_at", "ai_triage_category"])
+    decided_log = score_log.join(applied.select("claim_id"), "claim_id", "left_semi")
+    current = current_scores(decided_log, ["batch_id", "ai_processed_at", "ai_triage_category"])
     both = applied.select("claim_id", "adjuster_reviewed_at").join(current, "claim_id")
     hours = F.expr("timestampdiff(MICROSECOND, ai_processed_at, adjuster_reviewed_at)") / F.lit(3_600_000_000)
     return both.withColumn("_h", hours).groupBy("ai_triage_category").agg(
