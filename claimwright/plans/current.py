@@ -88,9 +88,17 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current claim rows for every claim id an adjuster decided on."""
-    ids = read_table(spark, data_dir, "adjuster_decisions").select("claim_id")
-    return queue.lookup_claims(current_claims(spark, data_dir), ids)
+    """Current claim rows for every claim id an adjuster decided on.
+
+    The id set is applied to the claims and the score log before they are
+    merged, so only the looked-up claims are joined and scored.
+    """
+    ids = read_table(spark, data_dir, "adjuster_decisions").select("claim_id").where(
+        F.col("claim_id").isNotNull()
+    ).distinct()
+    claims = read_table(spark, data_dir, "claims").join(ids, "claim_id", "left_semi")
+    score_log = read_table(spark, data_dir, "score_log").join(ids, "claim_id", "left_semi")
+    return queue.lookup_claims(scores.merge_score_results(claims, score_log), ids)
 
 
 def claim_detail(spark: SparkSession, data_dir: str) -> DataFrame:
