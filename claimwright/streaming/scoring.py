@@ -31,6 +31,10 @@ def score_lines(converted: DataFrame, attempts: DataFrame) -> DataFrame:
     """Score accepted lines with a claim id; ``attempts`` has one row per claim."""
     accepted = converted.where(F.col("reason").isNull() & F.col("claim_id").isNotNull())
     reply = attempts.select("claim_id", "reject_reason", "narrative_inconsistent").withColumn("_has", F.lit(True))
+    if not converted.isStreaming:
+        # Per micro-batch, only the batch's claims are looked up in the attempt
+        # table; adaptive execution broadcasts the batch's ids when small.
+        reply = reply.join(accepted.select("claim_id").distinct(), "claim_id", "left_semi")
     joined = accepted.join(reply, "claim_id", "left")
     usable = F.coalesce(F.col("_has"), F.lit(False)) & F.col("reject_reason").isNull()
     flagged = S.with_rule_flags(joined).withColumn("r6", F.coalesce(F.col("narrative_inconsistent"), F.lit(False)))
