@@ -26,22 +26,39 @@ def _decided_ids(trimmed: DataFrame) -> DataFrame:
     return trimmed.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
 
 
-def validate_decisions(decisions: DataFrame, claims: DataFrame) -> DataFrame:
+def known_claim_ids(claims: DataFrame) -> DataFrame:
+    """The distinct non-NULL claim ids, as a lookup table for validation."""
+    return claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
+
+
+def current_actions(score_log: DataFrame) -> DataFrame:
+    """Per scored claim: its current recommended action and tier."""
+    return current_scores(
+        score_log, ["batch_id", "ai_processed_at", "ai_recommended_action", "ai_triage_category"]
+    ).select("claim_id", "ai_recommended_action", "ai_triage_category")
+
+
+def validate_decisions(decisions: DataFrame, claims: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
     """All submissions with trimmed ids and their first reject reason (or NULL).
 
     For a batch of submissions, only claim ids that some submission names are
     looked up: the claims' id column is semi-joined with the decided ids
     (broadcast by adaptive execution when they turn out small), so the ids of
     all other claims are never shuffled.  A stream of submissions is matched
-    against all claim ids.
+    against all claim ids; ``known_ids`` (from :func:`known_claim_ids`) lets a
+    stream join a stored lookup instead of recomputing it per micro-batch.
     """
     trimmed = decisions.withColumn("claim_id", strip_ws(F.col("claim_id"))).withColumn(
         "adjuster_id", strip_ws(F.col("adjuster_id"))
     )
-    ids = claims.select("claim_id").where(F.col("claim_id").isNotNull())
-    if not trimmed.isStreaming:
-        ids = ids.join(_decided_ids(trimmed), "claim_id", "left_semi")
-    known = ids.distinct().withColumn("_known", F.lit(True))
+    if known_ids is not None:
+        ids = known_ids
+    else:
+        ids = claims.select("claim_id").where(F.col("claim_id").isNotNull())
+        if not trimmed.isStreaming:
+            ids = ids.join(_decided_ids(trimmed), "claim_id", "left_semi")
+        ids = ids.distinct()
+    known = ids.withColumn("_known", F.lit(True))
     joined = left_join_on_claim(trimmed, known)
     reason = (
         F.when(F.col("_known").isNull(), F.lit(UNKNOWN_CLAIM))
@@ -52,7 +69,7 @@ def validate_decisions(decisions: DataFrame, claims: DataFrame) -> DataFrame:
     return joined.withColumn("reject_reason", reason).drop("_known")
 
 
-def with_agreement(validated: DataFrame, score_log: DataFrame) -> DataFrame:
+def with_agreement(validated: DataFrame, score_log: DataFrame, actions: DataFrame | None = None) -> DataFrame:
     """Add the claim's current tier and action, agreement and override outcome.
 
     A decision agrees with the AI when, lower-cased with '_' read as a space, it
@@ -63,13 +80,14 @@ def with_agreement(validated: DataFrame, score_log: DataFrame) -> DataFrame:
     The override is recorded as 'Yes' only when the decision disagrees and an
     override was requested; its reason is kept only then.
     """
-    # Only decided claims need their current score (for a batch of decisions).
-    decided_log = score_log if validated.isStreaming else score_log.join(
-        _decided_ids(validated), "claim_id", "left_semi"
-    )
-    current = current_scores(
-        decided_log, ["batch_id", "ai_processed_at", "ai_recommended_action", "ai_triage_category"]
-    ).select("claim_id", "ai_recommended_action", "ai_triage_category")
+    if actions is not None:
+        current = actions
+    else:
+        # Only decided claims need their current score (for a batch of decisions).
+        decided_log = score_log if validated.isStreaming else score_log.join(
+            _decided_ids(validated), "claim_id", "left_semi"
+        )
+        current = current_actions(decided_log)
     joined = left_join_on_claim(validated, current)
     valid = F.col("reject_reason").isNull()
     action = F.coalesce(F.col("ai_recommended_action"), F.lit(""))
@@ -86,9 +104,10 @@ def with_agreement(validated: DataFrame, score_log: DataFrame) -> DataFrame:
     )
 
 
-def reviewed_decisions(decisions: DataFrame, claims: DataFrame, score_log: DataFrame) -> DataFrame:
+def reviewed_decisions(decisions: DataFrame, claims: DataFrame, score_log: DataFrame,
+                       known_ids: DataFrame | None = None, actions: DataFrame | None = None) -> DataFrame:
     """Every submission, validated and compared with the AI (one row each)."""
-    return with_agreement(validate_decisions(decisions, claims), score_log)
+    return with_agreement(validate_decisions(decisions, claims, known_ids), score_log, actions)
 
 
 def decision_agreement(reviewed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.operators import inference as I
+from claimwright.operators import review
 from claimwright.sources import storage
 from claimwright.sources.tables import read_table
 from claimwright.streaming import decisions as SD
@@ -43,6 +44,15 @@ def stream_adjuster_decisions(spark: SparkSession, data_dir: str, run_dir: str |
     run = run_dir or storage.new_run_dir(spark, "decision_stream")
     claims = read_table(spark, data_dir, "claims")
     score_log = read_table(spark, data_dir, "score_log")
+    # The lookups are computed once per run and stored; every micro-batch joins
+    # the stored tables instead of re-aggregating claims and scores.
+    lookups = f"{run}/lookups"
+    if not storage.is_committed(spark, lookups):
+        storage.write_parquet(review.known_claim_ids(claims), f"{lookups}/known_ids")
+        storage.write_parquet(review.current_actions(score_log), f"{lookups}/actions")
+        storage.commit(spark, lookups)
     SD.run_decision_stream(spark, data_dir, claims, score_log, f"{run}/winners", f"{run}/checkpoint",
-                           file_glob="adjuster_decisions.parquet")
+                           file_glob="adjuster_decisions.parquet",
+                           known_ids=spark.read.parquet(f"{lookups}/known_ids"),
+                           actions=spark.read.parquet(f"{lookups}/actions"))
     return SD.applied_decisions(spark, f"{run}/winners")

@@ -26,19 +26,26 @@ WINNER_SCHEMA = (
 )
 
 
-def winners(decisions: DataFrame, claims: DataFrame, score_log: DataFrame) -> DataFrame:
-    """Per claim, the winning valid decision so far (a streaming aggregation)."""
-    reviewed = review.reviewed_decisions(decisions, claims, score_log)
+def winners(decisions: DataFrame, claims: DataFrame, score_log: DataFrame,
+            known_ids: DataFrame | None = None, actions: DataFrame | None = None) -> DataFrame:
+    """Per claim, the winning valid decision so far (a streaming aggregation).
+
+    ``known_ids`` and ``actions`` are stored lookups (claim ids and current
+    actions); without them they are derived from the claims and the score
+    log on every micro-batch.
+    """
+    reviewed = review.reviewed_decisions(decisions, claims, score_log, known_ids, actions)
     payload = review.final_decision_payload(reviewed.where(F.col("reject_reason").isNull()))
     return payload.groupBy("claim_id").agg(F.max(F.struct("submitted_at", "decision_id", "_d")).alias("_w"))
 
 
 def run_decision_stream(spark: SparkSession, source: str, claims: DataFrame, score_log: DataFrame,
                         out_dir: str, checkpoint: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        known_ids: DataFrame | None = None, actions: DataFrame | None = None):
     stream = C.read_stream(spark, source, DECISIONS_SCHEMA, file_glob, max_files_per_trigger)
     writer = (
-        winners(stream, claims, score_log).writeStream.outputMode("update")
+        winners(stream, claims, score_log, known_ids, actions).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint).foreachBatch(C.batch_directory_writer(out_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

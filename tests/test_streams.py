@@ -118,3 +118,20 @@ def test_scoring_and_decision_streams_resume(spark, uploads, tmp_path):
     SD.run_decision_stream(spark, dland + "/*", claims, score_log, winners, dcp, max_files_per_trigger=1)
     want = review.apply_adjuster_decisions(review.reviewed_decisions(decisions, claims, score_log))
     assert sorted(SD.applied_decisions(spark, winners).collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_decision_stream_with_stored_lookups(spark, tmp_path):
+    folder = data_dir("odd")
+    decisions = read_table(spark, folder, "adjuster_decisions")
+    claims = read_table(spark, folder, "claims")
+    score_log = read_table(spark, folder, "score_log")
+    landing = str(tmp_path / "landing")
+    _land(decisions, landing, 3, ["decision_id"])
+    review.known_claim_ids(claims).write.parquet(str(tmp_path / "ids"))
+    review.current_actions(score_log).write.parquet(str(tmp_path / "actions"))
+    out, cp = str(tmp_path / "winners"), str(tmp_path / "cp")
+    SD.run_decision_stream(spark, landing + "/*", claims, score_log, out, cp, max_files_per_trigger=1,
+                           known_ids=spark.read.parquet(str(tmp_path / "ids")),
+                           actions=spark.read.parquet(str(tmp_path / "actions")))
+    want = review.apply_adjuster_decisions(review.reviewed_decisions(decisions, claims, score_log))
+    assert sorted(SD.applied_decisions(spark, out).collect(), key=repr) == sorted(want.collect(), key=repr)
