@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
 
 _SHIPPED: set[str] = set()
 
+# Set to "false" where the package is already installed on every executor.
+SHIP_SETTING = "spark.claimwright.shipPackage"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime SQL settings to a session."""
@@ -38,11 +41,12 @@ def ship_package(spark: SparkSession) -> None:
 
     Python UDFs that reference package code are unpickled on the executors, so
     the package is zipped on the driver and distributed with ``addPyFile``,
-    the programmatic form of ``--py-files``.
+    the programmatic form of ``--py-files``.  Where the package is installed
+    on the executors already, set ``spark.claimwright.shipPackage`` to false.
     """
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or spark.conf.get(SHIP_SETTING, "true").lower() == "false":
         return
     root = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(root)
