@@ -61,11 +61,6 @@ def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFr
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def small_dense_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """``rank()`` over a small aggregated frame (one row per category group)."""
-    return df.withColumn(name, F.rank().over(Window.orderBy(*order)).cast("int"))
-
-
 def has_descent(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Per ``key``: whether ``value`` ever strictly decreases along ascending ``order``.
 

@@ -70,9 +70,13 @@ def filter_options(queue: DataFrame) -> DataFrame:
             )
         ).alias("_o")
     ).select("_o.*").where(F.col("value").isNotNull()).distinct()
-    # Distinct values of two categorical columns: a small frame.
-    numbered = values.withColumn(
-        "position", (F.row_number().over(Window.partitionBy("kind").orderBy(F.col("value").asc())) + 1).cast("int")
+    # Values are distinct within a kind, so one global rank over (kind, value)
+    # minus the rank where the kind starts numbers each list; free-text types
+    # are not bounded in number, so the rank is the distributed one.
+    ranked = with_global_rank(values, [F.col("kind").asc(), F.col("value").asc()], ["kind", "value"], name="_r")
+    starts = ranked.groupBy("kind").agg(F.min("_r").alias("_start"))
+    numbered = ranked.join(F.broadcast(starts), "kind").withColumn(
+        "position", (F.col("_r") - F.col("_start") + 2).cast("int")
     )
     heads = queue.sparkSession.createDataFrame(
         [("triage", 1, ALL), ("incident_type", 1, ALL)], "kind string, position int, value string"

@@ -1,8 +1,8 @@
 """The named claims reports: dashboard, high-value pending, fraud risk, tiers.
 
-Each report is a scan, a filter or a grouped aggregation and a rank.  Reports
-whose output grows with the claims (row listings) are ranked with the
-distributed :func:`with_global_rank`; reports with one row per category group
+Each report is a scan, a filter or a grouped aggregation and a rank.  Row
+listings and groups of free-text categories are ranked with the distributed
+:func:`with_global_rank`; reports with one row per triage tier, a fixed set,
 are ranked over that small aggregated result.
 """
 
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from claimwright import rules as R
 from claimwright.functions import scoring as S
-from claimwright.functions.ranking import small_dense_rank, small_rank, with_global_rank
+from claimwright.functions.ranking import small_rank, with_global_rank
 from claimwright.operators.scores import current_scores
 
 
-def claims_dashboard(claims: DataFrame) -> DataFrame:
+def claims_dashboard(claims: DataFrame, lazy: bool = False) -> DataFrame:
     """By incident type and severity: count, value, average, fraud share, pending."""
     agg = claims.groupBy("incident_type", "incident_severity").agg(
         F.count(F.lit(1)).alias("total_claims"),
@@ -32,8 +32,9 @@ def claims_dashboard(claims: DataFrame) -> DataFrame:
     # integer arithmetic: floor((2000 * f + n) / (2n)) tenths.
     tenths = F.floor((F.col("fraud_count") * 2000 + F.col("total_claims")) / (F.col("total_claims") * 2))
     agg = agg.withColumn("fraud_pct", (tenths.cast("decimal(20,0)") / 10).cast("double"))
-    # One row per (type, severity) pair: a small categorical result.
-    ranked = small_dense_rank(agg, [F.col("total_value_usd").desc_nulls_last()])
+    # Groups of free-text categories are not bounded in number, so the rank
+    # over them is distributed too.
+    ranked = with_global_rank(agg, [F.col("total_value_usd").desc_nulls_last()], ["total_value_usd"], lazy=lazy)
     return ranked.select(
         "incident_type", "incident_severity", F.col("total_claims").cast("bigint"),
         "total_value_usd", "avg_value_usd", F.col("fraud_count").cast("bigint"), "fraud_pct",
@@ -100,7 +101,7 @@ def register_views(spark: SparkSession, current_claims: DataFrame,
     The views are lazy: they read the current claims each time they are
     queried, so their ranks are computed at query time in one window.
     """
-    claims_dashboard(current_claims).createOrReplaceTempView(VIEW_NAMES[0])
+    claims_dashboard(current_claims, lazy=True).createOrReplaceTempView(VIEW_NAMES[0])
     high_value_pending(current_claims, as_of, min_amount, lazy=True).createOrReplaceTempView(VIEW_NAMES[1])
     fraud_risk(current_claims, lazy=True).createOrReplaceTempView(VIEW_NAMES[2])
     return list(VIEW_NAMES)
