@@ -1,0 +1,43 @@
+"""Connected components of a graph given as links, without gathering it anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimwright.llm.stages import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(id, component) for every end of a link (a, b): the smallest id it can reach.
+
+    Alternates two steps until nothing changes.  Each node first hands its
+    larger neighbours to its smallest one, then its smaller neighbours too, so
+    that every component shrinks to a star around its smallest id in a number
+    of passes that grows with the logarithm of its size.  Neighbours are never
+    collected: a node with very many of them is joined with its minimum.
+    """
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges, before = stored(edges, "components"), None
+    while True:
+        edges = stored(_small_star(_large_star(edges)), "components")
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    stars = edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    return stars.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
