@@ -5,8 +5,8 @@ all of them, so wherever the item occurs at least one piece occurs unchanged.
 Every document is searched for all pieces at once, and each hit is verified by
 Myers' bit-parallel edit distance around the place where the item would lie.
 
-Letters A-Z are read as a-z and each white space character as a space, so
-line breaks don't matter.  Offsets count code points of the original text.
+Case is ignored and each white space character is read as a space, so line
+breaks don't matter.  Offsets count code points of the original text.
 """
 
 from __future__ import annotations
@@ -30,11 +30,18 @@ LEAST_CHARS = 40
 ITEMS_PER_PASS = 5000
 
 MATCH = "array<struct<item_id: long, start: long, `end`: long, distance: int>>"
-_PLAIN = {c: c + 32 for c in range(65, 91)} | dict.fromkeys([*range(9, 14), 0x85, 0xA0, 0x2028, 0x2029], 32)
+_SPACES = "\t\n\v\f\r\xa0"
 
 
 def plain(text: str) -> str:
-    return text.translate(_PLAIN)
+    """``text`` in lower case with plain spaces, at unchanged offsets."""
+    low = text.lower()
+    if len(low) != len(text):
+        # A few capitals become two characters; they stay as they are.
+        low = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+    for space in _SPACES:
+        low = low.replace(space, " ")
+    return low
 
 
 def nearest_end(pattern: str, text: str) -> tuple[int, int]:
