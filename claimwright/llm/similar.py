@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.llm.links import components
-from claimwright.llm.stages import documents, stored
+from claimwright.llm.stages import documents, small_or_shuffled, stored
 from claimwright.llm.words import shingle_sets
 from claimwright.session import ship_package
 
 # Shingles are counted in this many slots: enough to tell passages that very many documents share.
-SLOT_BITS = 16
+SLOT_BITS = 18
 # Most documents and shingles of one block of a large group.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
@@ -94,16 +94,20 @@ def set_starts(docs: DataFrame, key: str, text: str, width: int, percent: int) -
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(hub, id, n): groups that together hold every pair of sets that can be linked."""
     postings = sets.select("id", "n", F.explode("head").alias("shingle"))
-    repeated = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shingle")
-    shared = stored(postings.join(repeated, "shingle"), "shared-shingles")
+    repeated = stored(postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shingle"),
+                      "repeated-shingles")
+    shared = stored(postings.join(small_or_shuffled(repeated), "shingle"), "shared-shingles")
     # A partner has at least percent % of this set's size, and shares as many shingles as that size asks for.
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) * percent / 2500))
-    rich = shared.groupBy("id", "n").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= least)
+    rich = shared.groupBy("id").agg(F.count(F.lit(1)).alias("common"), F.first("n").alias("n")).where(F.col("common") >= least)
     kept = shared.join(rich.select("id", "common"), "id")
     hubs = kept.groupBy("shingle").agg(
-        F.max(F.struct("common", F.col("id"))).getField("id").alias("hub"), F.count(F.lit(1)).alias("sets")
+        F.max(F.struct("common", "id")).getField("id").alias("hub"), F.count(F.lit(1)).alias("sets")
     ).where("sets > 1").select("shingle", "hub")
-    return kept.join(hubs, "shingle").select("hub", "id", "n").distinct()
+    member = kept.join(hubs, "shingle").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("through"), F.first("n").alias("n"))
+    # What two linked sets share is spread over the hubs of either, so one hub has at least an even part of it.
+    even = member.groupBy("id").agg(F.count(F.lit(1)).alias("hubs"))
+    return member.join(even, "id").where(F.col("through") * F.col("hubs") >= least).select("hub", "id", "n")
 
 
 def tree_links(names: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], stored_rows: np.ndarray,
@@ -185,7 +189,7 @@ def linked_pairs(docs: DataFrame, key: str, text: str, width: int, groups: DataF
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     blocked = placed.withColumn("other", other).select(
         "id", "hub", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    wanted = groups.select("id").distinct()
+    wanted = small_or_shuffled(stored(groups.select("id").distinct(), "similar-candidates"))
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

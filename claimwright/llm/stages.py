@@ -23,6 +23,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_or_shuffled(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """A stored frame of one number per row, broadcast in joins if it is counted to be small enough."""
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A frame of a few thousand rows at most, carried in the plan as one JSON literal."""
     values = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
