@@ -20,17 +20,3 @@ def where_once(df: DataFrame, condition: Column) -> DataFrame:
     """Rows of ``df`` where ``condition`` is true, computing it once per row."""
     keep = F.explode(F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
     return df.withColumn(_KEEP, keep).drop(_KEEP)
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work on a small input.
-
-    A small table arrives as one or a few Parquet row groups, hence as few
-    tasks.  When the input has fewer partitions than the cluster has cores,
-    rows are redistributed; a large input already has enough partitions and
-    passes through untouched, with no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -41,6 +41,9 @@ def with_global_rank(df: DataFrame, order: list[Column], keys: list[str], name:
     spark = df.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Counted and joined from the same stored rows: a sum of doubles that is
+    # computed twice can differ in its last bits and would not find its rank.
+    df = df.checkpoint(eager=True)
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     ranged = counted.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
     in_range = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -54,14 +54,16 @@ def unscored_batch(claims: DataFrame, score_log: DataFrame, n: int | None = None
     """Next batch to score: the backlog rows of the ``n`` smallest claim ids.
 
     Without ``n`` the whole backlog.  An id with several distinct rows brings
-    all of them.  Ids are compared as binary strings.
+    all of them, also when they differ only in columns that scoring doesn't
+    read.  Ids are compared as binary strings.
     """
-    rows = backlog_rows(claims.select(*BATCH_COLUMNS), score_log)
-    if n is None:
-        return rows.select(*BATCH_COLUMNS)
-    ids = rows.select("claim_id").distinct().orderBy("claim_id").limit(n)
-    # At most n ids: a bounded broadcast.
-    return rows.join(F.broadcast(ids), "claim_id", "left_semi").select(*BATCH_COLUMNS)
+    if n is not None:
+        open_ids = claims.select("claim_id").where("claim_id IS NOT NULL").join(
+            score_log.select("claim_id"), "claim_id", "left_anti")
+        ids = open_ids.distinct().orderBy("claim_id").limit(n)
+        # At most n ids: a bounded broadcast.
+        claims = claims.join(F.broadcast(ids), "claim_id", "left_semi")
+    return backlog_rows(claims, score_log).select(*BATCH_COLUMNS)
 
 
 def conflicting_ids(backlog: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from claimwright import rules as R
 from claimwright.functions import documents as D
 from claimwright.functions import scoring as S
-from claimwright.functions.filters import spread_rows
 from claimwright.functions.replies import with_parsed_reply
 from claimwright.session import ship_package
 
@@ -44,10 +43,10 @@ def distinct_attempts(replies: DataFrame) -> DataFrame:
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """Every distinct attempt with its parse outcome and, if unusable, why.
 
-    Replies are parsed where they are read, spread over all cores, and
-    verbatim copies are dropped afterwards; a copy parses to the same result.
+    Replies are parsed where they are read and verbatim copies are dropped
+    afterwards; a copy parses to the same result.
     """
-    parsed = with_parsed_reply(spread_rows(replies), "reply")
+    parsed = with_parsed_reply(replies, "reply")
     return distinct_attempts(parsed.select(*PARSE_COLUMNS, "model", "prompt_version", "requested_at"))
 
 
@@ -124,7 +123,7 @@ def score_rows(rows: DataFrame, narrative_flag: Column, notes: Column, model: Co
         decision_path(F.col("_score"), F.col("_tier"), flags, model, prompt_version).alias("ai_decision_path"),
         model.alias("ai_model_used"),
         prompt_version.alias("ai_prompt_version"),
-        F.lit(now).cast("timestamp_ntz").alias("ai_processed_at"),
+        F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("ai_processed_at"),
         *(carry or []),
     )
 
@@ -249,6 +248,7 @@ def batch_complete(prompts: DataFrame, backend_factory: BackendFactory, model: s
     list of prompts to a list of replies.  The UDF is marked nondeterministic so
     that Spark evaluates it exactly once per row within a plan; callers should
     write the replies out in one action and read everything else from there.
+    A backend that returns more or fewer replies than prompts raises an error.
     """
 
     @F.pandas_udf("string")
@@ -260,7 +260,7 @@ def batch_complete(prompts: DataFrame, backend_factory: BackendFactory, model: s
             todo = [i for i, t in enumerate(texts) if t is not None]
             for start in range(0, len(todo), batch_size):
                 chunk = todo[start:start + batch_size]
-                for i, reply in zip(chunk, call([texts[i] for i in chunk])):
+                for i, reply in zip(chunk, call([texts[i] for i in chunk]), strict=True):
                     replies[i] = None if reply is None else reply.strip(" ")
             yield pd.Series(replies, dtype="object")
 

@@ -8,6 +8,7 @@ so every result comes from exactly one evaluation of each reply.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,11 +99,23 @@ def rule_fire_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return structured.unionByName(narrative)
 
 
-def process_batch(spark: SparkSession, data_dir: str, n: int = 10, now: dt.datetime = NOW) -> DataFrame:
+def process_batch(spark: SparkSession, data_dir: str, n: int = 10, now: dt.datetime = NOW,
+                  run_dir: str | None = None) -> DataFrame:
+    """Score and commit the next ``n`` claims; with a ``run_dir``, after the batches committed there."""
     claims, score_log = _inputs(spark, data_dir)
     replies = read_table(spark, data_dir, "model_replies")
-    out = storage.new_run_dir(spark, "process_batch")
-    return J.process_batch(spark, claims, score_log, replies, out, n, now)
+    run = run_dir or storage.new_run_dir(spark, "process_batch")
+    log = J.committed_score_log(spark, score_log, storage.committed_children(spark, run))
+    return J.process_batch(spark, claims, log, replies, f"{run}/{uuid.uuid4().hex}", n, now)
+
+
+def process_backlog_in_batches(spark: SparkSession, data_dir: str, batch_size: int = 1000, now: dt.datetime = NOW,
+                               run_dir: str | None = None) -> DataFrame:
+    """Offer every scoreable backlog claim once, a committed batch at a time, with a report line for each."""
+    claims, score_log = _inputs(spark, data_dir)
+    replies = read_table(spark, data_dir, "model_replies")
+    run = run_dir or storage.new_run_dir(spark, "backlog_batches")
+    return J.run_batches(spark, claims, score_log, replies, run, batch_size, now)
 
 
 def _run_all(spark: SparkSession, data_dir: str, run_dir: str | None, now: dt.datetime) -> tuple[str, dict]:
@@ -130,11 +143,11 @@ def process_all_summary(spark: SparkSession, data_dir: str, run_dir: str | None
 # Reference SQL (DuckDB) over views named after the tables.
 
 UNSCORED_BATCH_SQL = """
-SELECT DISTINCT claim_id, claimant_name, policy_number, incident_type, collision_type, incident_severity,
+SELECT claim_id, claimant_name, policy_number, incident_type, collision_type, incident_severity,
   incident_date, incident_hour_of_the_day, authorities_contacted, number_of_vehicles_involved, bodily_injuries,
   witnesses, police_report_available, total_claim_amount_usd, injury_claim_usd, property_claim_usd,
   vehicle_claim_usd, claim_narrative, police_report_text, submitted_docs, auto_make, auto_model, auto_year
-FROM claims c
+FROM (SELECT DISTINCT * FROM claims) c
 WHERE claim_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM score_log s WHERE s.claim_id = c.claim_id)
 """
 

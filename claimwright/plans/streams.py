@@ -1,7 +1,7 @@
 """Streaming queries, each a function of (spark, data_dir).
 
-The landing table itself is the stream source (the data folder, filtered to
-the table's file), so every file that lands there later is picked up by the
+The landing table itself is the stream source, stored as a file or a folder, so
+every file that lands there later is picked up by the
 next run from the same checkpoint.  Each call runs the stream to the end of
 the available data under a fresh run folder and returns the final result read
 from the committed sink.
@@ -14,29 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.operators import inference as I
 from claimwright.operators import review
 from claimwright.sources import storage
-from claimwright.sources.tables import read_table
+from claimwright.sources.tables import read_table, table_path
 from claimwright.streaming import decisions as SD
 from claimwright.streaming import intake as SI
 from claimwright.streaming import scoring as SS
 
 
+def stream_source(data_dir: str, table: str) -> str:
+    """A path that a stream can watch, whether the table is one file or a folder of files.
+
+    A stream source must be a folder or a pattern; this pattern matches the table only.
+    """
+    return f"{table_path(data_dir, table)[:-1]}[t]"
+
+
 def intake_daily_counts_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or storage.new_run_dir(spark, "intake_stream")
-    SI.run_intake_stream(spark, data_dir, f"{run}/log", f"{run}/checkpoint", file_glob="claim_uploads.parquet")
+    SI.run_intake_stream(spark, stream_source(data_dir, "claim_uploads"), f"{run}/log", f"{run}/checkpoint")
     return SI.daily_counts(spark.read.parquet(f"{run}/log"))
 
 
 def score_claims_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or storage.new_run_dir(spark, "score_stream")
-    attempts_dir = f"{run}/attempts"
-    if not storage.is_committed(spark, attempts_dir):
-        parsed = I.parse_model_replies(read_table(spark, data_dir, "model_replies"))
-        storage.write_parquet(I.first_attempts(parsed), f"{attempts_dir}/data")
-        storage.commit(spark, attempts_dir)
-    # Parsed once per run; every micro-batch joins the stored first attempts.
-    attempts = spark.read.parquet(f"{attempts_dir}/data")
-    SS.run_scoring_stream(spark, data_dir, attempts, f"{run}/out", f"{run}/checkpoint",
-                          file_glob="claim_uploads.parquet")
+    # Parsed once per start, so replies recorded since the last one count; every micro-batch joins the stored attempts.
+    parsed = I.parse_model_replies(read_table(spark, data_dir, "model_replies"))
+    attempts_dir = storage.new_run_dir(spark, "first_attempts")
+    storage.write_parquet(I.first_attempts(parsed), attempts_dir)
+    SS.run_scoring_stream(spark, stream_source(data_dir, "claim_uploads"), spark.read.parquet(attempts_dir), f"{run}/out",
+                          f"{run}/checkpoint")
     return SS.scored_lines(spark, f"{run}/out")
 
 
@@ -44,15 +49,12 @@ def stream_adjuster_decisions(spark: SparkSession, data_dir: str, run_dir: str |
     run = run_dir or storage.new_run_dir(spark, "decision_stream")
     claims = read_table(spark, data_dir, "claims")
     score_log = read_table(spark, data_dir, "score_log")
-    # The lookups are computed once per run and stored; every micro-batch joins
-    # the stored tables instead of re-aggregating claims and scores.
-    lookups = f"{run}/lookups"
-    if not storage.is_committed(spark, lookups):
-        storage.write_parquet(review.known_claim_ids(claims), f"{lookups}/known_ids")
-        storage.write_parquet(review.current_actions(score_log), f"{lookups}/actions")
-        storage.commit(spark, lookups)
-    SD.run_decision_stream(spark, data_dir, claims, score_log, f"{run}/winners", f"{run}/checkpoint",
-                           file_glob="adjuster_decisions.parquet",
-                           known_ids=spark.read.parquet(f"{lookups}/known_ids"),
+    # Stored once per start, so claims and scores added since the last one count; every
+    # micro-batch joins the stored tables instead of re-aggregating claims and scores.
+    lookups = storage.new_run_dir(spark, "decision_lookups")
+    storage.write_parquet(review.known_claim_ids(claims), f"{lookups}/known_ids")
+    storage.write_parquet(review.current_actions(score_log), f"{lookups}/actions")
+    SD.run_decision_stream(spark, stream_source(data_dir, "adjuster_decisions"), claims, score_log, f"{run}/winners",
+                           f"{run}/checkpoint", known_ids=spark.read.parquet(f"{lookups}/known_ids"),
                            actions=spark.read.parquet(f"{lookups}/actions"))
     return SD.applied_decisions(spark, f"{run}/winners")

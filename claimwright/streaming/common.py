@@ -18,12 +18,6 @@ from pyspark.sql import types as T
 
 from claimwright.sources import storage
 
-# Verbatim copies of a landed line share its landing time, so de-duplication
-# state can be dropped once the watermark passes; a copy landing later than
-# that is older than the watermark and is dropped as late data.
-DEFAULT_WATERMARK = "7 days"
-
-
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -34,18 +28,14 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, file_glob:
     return reader.parquet(path)
 
 
-def drop_repeated_lines(lines: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+def drop_repeated_lines(lines: DataFrame) -> DataFrame:
     """Keep the first arrival of each landed line across micro-batches.
 
-    Watermarks need a zoned timestamp, so the landing time is also carried as
-    one; the cast is a fixed shift of the wall-clock time and keeps its order.
+    A file can land, or be loaded again, at any time, so the keys of all lines
+    seen are kept and no line is ever too late.  They are a path and a number
+    each, and live in the state store, which should be RocksDB.
     """
-    timed = lines.withColumn("_landed_event", F.col("landed_at").cast("timestamp"))
-    return (
-        timed.withWatermark("_landed_event", watermark)
-        .dropDuplicates(["upload_file", "line_number", "_landed_event"])
-        .drop("_landed_event")
-    )
+    return lines.dropDuplicates(["upload_file", "line_number"])
 
 
 def run_to_file_sink(df: DataFrame, out_dir: str, checkpoint: str, name: str | None = None,

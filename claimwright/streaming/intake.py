@@ -15,10 +15,10 @@ from claimwright.schema import UPLOAD_SCHEMA
 from claimwright.streaming import common as C
 
 
-def intake_log(lines: DataFrame, watermark: str = C.DEFAULT_WATERMARK) -> DataFrame:
+def intake_log(lines: DataFrame) -> DataFrame:
     """One record per distinct landed line: day, outcome and converted amount."""
     values, reason = converted_columns()
-    return C.drop_repeated_lines(lines, watermark).select(
+    return C.drop_repeated_lines(lines).select(
         "upload_file", "line_number", "landed_at",
         C.landing_day().alias("landing_day"),
         reason.isNull().alias("accepted"),

@@ -19,9 +19,9 @@ from claimwright.schema import CLAIM_INPUT_COLUMNS, UPLOAD_SCHEMA
 from claimwright.streaming import common as C
 
 
-def converted_stream(lines: DataFrame, watermark: str = C.DEFAULT_WATERMARK) -> DataFrame:
+def converted_stream(lines: DataFrame) -> DataFrame:
     values, reason = converted_columns()
-    return C.drop_repeated_lines(lines, watermark).select(
+    return C.drop_repeated_lines(lines).select(
         "upload_file", "line_number", "landed_at", F.col("claim_id").alias("raw_claim_id"),
         reason.alias("reason"), *[values[c].alias(c) for c in CLAIM_INPUT_COLUMNS],
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimwright.operators import inference as I
 from claimwright.operators import review
 from claimwright.operators import uploads as U
+from claimwright.plans import streams
 from claimwright.sources.tables import read_table
 from claimwright.streaming import decisions as SD
 from claimwright.streaming import intake as SI
@@ -135,3 +136,22 @@ def test_decision_stream_with_stored_lookups(spark, tmp_path):
                            actions=spark.read.parquet(str(tmp_path / "actions")))
     want = review.apply_adjuster_decisions(review.reviewed_decisions(decisions, claims, score_log))
     assert sorted(SD.applied_decisions(spark, out).collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_streams_keep_late_lines_and_read_folder_tables(spark, uploads, tmp_path):
+    """A file that lands long after newer ones still counts, from a table stored as a folder."""
+    folder = tmp_path / "tables"
+    replies = read_table(spark, data_dir("odd"), "model_replies")
+    replies.write.parquet(str(folder / "model_replies.parquet"))
+    late = F.col("landed_at") < F.lit("2024-01-10").cast("timestamp_ntz")
+    table, run = str(folder / "claim_uploads.parquet"), str(tmp_path / "run")
+    uploads.where(~late).write.parquet(table)
+    streams.intake_daily_counts_stream(spark, str(folder), f"{run}/intake")
+    first = streams.score_claims_stream(spark, str(folder), f"{run}/score").count()
+    uploads.where(late).write.mode("append").parquet(table)
+    counted = streams.intake_daily_counts_stream(spark, str(folder), f"{run}/intake")
+    assert sorted(counted.collect()) == sorted(_batch_daily(uploads).collect())
+    scored = streams.score_claims_stream(spark, str(folder), f"{run}/score")
+    batch = SS.score_lines(U.convert_lines(U.distinct_lines(uploads)), I.first_attempts(I.parse_model_replies(replies)))
+    assert 0 < first < scored.count()
+    assert sorted(scored.collect(), key=repr) == sorted(batch.collect(), key=repr)
