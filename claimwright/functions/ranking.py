@@ -59,6 +59,26 @@ def with_global_rank(df: DataFrame, order: list[Column], keys: list[str], name:
     return df.join(key_ranks, condition, "inner").drop(*[f"_k_{k}" for k in keys])
 
 
+def number_within(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """Number each ``key``'s rows from 1 in ascending ``order``.
+
+    Rows are range-partitioned on key and order, so a key with very many rows
+    spans several ranges.  They are numbered inside each range, then shifted by
+    the key's rows in earlier ranges, which a summary with one row per key and
+    range gives.  The ranged rows are checkpointed so both see the same ranges.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    inside = F.row_number().over(Window.partitionBy(_PART, key).orderBy(*order))
+    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    shift = ranged.groupBy(key, _PART).agg(F.count(F.lit(1)).alias("_rows")).select(
+        key, _PART, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_shift"))
+    numbered = ranged.withColumn("_place", inside).join(shift, [key, _PART])
+    return numbered.withColumn(name, (F.col("_place") + F.col("_shift")).cast("int")).drop(_PART, "_place", "_shift")
+
+
 def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Row number over a frame whose size is bounded by construction (a few tiers)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -17,7 +17,14 @@ _ENTRY_COUNT = 6
 
 
 def _parsed(path: Column) -> Column:
-    return F.try_parse_json(path)
+    """The path's JSON value, or NULL unless the whole text is one value.
+
+    The parser ignores text after a value.  Inside brackets such text is an
+    error, but for a closing bracket, which is an error inside braces.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), path, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"path":'), path, F.lit("}")))
+    return F.when(held.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _is_array(v: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright import rules as R
@@ -46,3 +46,35 @@ def document_completeness_trend(claims: DataFrame) -> DataFrame:
         F.avg("_missing").alias("avg_missing_documents"),
     )
     return agg.withColumn("complete_share", F.col("complete") / F.col("claims"))
+
+
+def inference_usage_by_day(parsed: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per day, model and prompt version: tokens, waste on unusable replies and throughput.
+
+    ``parsed`` has one row per attempt with its reject reason.  All figures but
+    the number of attempts are over metered attempts; an unknown figure counts
+    as 0.
+    """
+    metered = usage.where(F.col("attempt_id").isNotNull()).dropDuplicates(["attempt_id"]).withColumn("_metered", F.lit(True))
+    tokens = F.coalesce("prompt_tokens", F.lit(0)).cast("bigint") + F.coalesce("reply_tokens", F.lit(0))
+    usable = F.col("_metered") & F.col("reject_reason").isNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    agg = parsed.join(metered, "attempt_id", "left").groupBy(
+        F.to_date("requested_at").alias("request_day"), "model", "prompt_version"
+    ).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if("_metered").alias("metered"),
+        F.count_if(usable).alias("usable"),
+        total(F.col("prompt_tokens")).alias("prompt_tokens"),
+        total(F.col("reply_tokens")).alias("reply_tokens"),
+        total(F.when(F.col("reject_reason").isNotNull(), tokens)).alias("wasted_tokens"),
+        (total(F.col("latency_ms")) / 1000).alias("busy_seconds"),
+    )
+    return agg.select(
+        "*",
+        ((F.col("prompt_tokens") + F.col("reply_tokens")) / F.nullif("usable", F.lit(0))).alias("tokens_per_usable"),
+        (F.col("usable") * 3600 / F.nullif("busy_seconds", F.lit(0.0))).alias("usable_per_hour"),
+    )

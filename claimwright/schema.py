@@ -187,10 +187,27 @@ DECISIONS_SCHEMA = T.StructType(
     ]
 )
 
+# Who is behind a claim: one row per claim id, with a person's stable identifier.
+CLAIMANT_LINKS_SCHEMA = T.StructType(
+    [T.StructField("claim_id", _STR, True), T.StructField("claimant_id", T.LongType(), True)]
+)
+
+# Metering of model calls, one row per attempt.
+REPLY_USAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("attempt_id", T.LongType(), True),
+        T.StructField("prompt_tokens", T.IntegerType(), True),
+        T.StructField("reply_tokens", T.IntegerType(), True),
+        T.StructField("latency_ms", T.LongType(), True),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "claims": CLAIMS_SCHEMA,
     "claim_uploads": UPLOAD_SCHEMA,
     "model_replies": MODEL_REPLIES_SCHEMA,
     "score_log": SCORE_LOG_SCHEMA,
     "adjuster_decisions": DECISIONS_SCHEMA,
+    "claimant_links": CLAIMANT_LINKS_SCHEMA,
+    "reply_usage": REPLY_USAGE_SCHEMA,
 }

@@ -13,47 +13,58 @@ keeps record order, so the record number within the file is well defined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimwright.schema import CLAIM_INPUT_COLUMNS
+from claimwright.schema import ADJUSTER_COLUMNS, AI_COLUMNS, CLAIM_INPUT_COLUMNS
 
 
 def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed-line rows (file, record number, landing time, 46 text fields).
 
-    Columns are taken by header name, so a file may carry the 46 input
-    columns or all 60 in any order.  An empty unquoted field reads as NULL,
-    which conversion treats like the other NULL tokens.  ``line_number`` is
-    the record's position in its file counting the header as line 1;
+    ``path`` is a landing folder, read with its subfolders; ``upload_file`` is a
+    file's path below it.  Columns are taken by each file's own header, so files
+    may carry the 46 input columns or all 60, each in any order; a file that
+    lacks an input column fails the read.  An empty unquoted field reads as
+    NULL, which conversion treats like the other NULL tokens.  ``line_number``
+    is the record's position in its file counting the header as line 1;
     ``landed_at`` is the file's modification time.
     """
+    positions = [f"_{i}" for i in range(len(CLAIM_INPUT_COLUMNS + AI_COLUMNS + ADJUSTER_COLUMNS))]
     raw = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
+        spark.read.schema(", ".join(f"{c} string" for c in positions))
+        .option("header", "false")
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", "true")
         .csv(path)
     )
-    missing = [c for c in CLAIM_INPUT_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"landed file lacks columns: {', '.join(missing)}")
-    tagged = raw.select(
-        *[F.col(c).cast("string").alias(c) for c in CLAIM_INPUT_COLUMNS],
-        F.col("_metadata.file_path").alias("upload_file"),
+    records = raw.select(
+        F.array(*positions).alias("_fields"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("_modified"),
         F.monotonically_increasing_id().alias("_order"),
     )
-    numbered = tagged.withColumn(
-        "line_number", (F.row_number().over(Window.partitionBy("upload_file").orderBy("_order")) + 1).cast("int")
-    )
+    in_file = Window.partitionBy("_path").orderBy("_order")
+    numbered = records.withColumns({
+        "_header": F.first("_fields").over(in_file), "line_number": F.row_number().over(in_file).cast("int"),
+    }).where("line_number > 1")
+
+    def field(name: str) -> Column:
+        place = F.array_position("_header", name)
+        absent = F.raise_error(F.concat(F.lit(f"no column {name} in landed file "), "_path")).cast("string")
+        return F.when(place > 0, F.get("_fields", place.cast("int") - 1)).otherwise(absent).alias(name)
+
+    # File paths are URL-encoded, but for a plus sign that stands for itself.
+    decoded = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    root = spark._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath().rstrip("/") + "/"
     return numbered.select(
-        "upload_file", "line_number", F.col("_modified").cast("timestamp_ntz").alias("landed_at"),
-        *CLAIM_INPUT_COLUMNS,
+        F.substring_index(decoded, root, -1).alias("upload_file"), "line_number",
+        F.col("_modified").cast("timestamp_ntz").alias("landed_at"), *[field(c) for c in CLAIM_INPUT_COLUMNS],
     )
 
 

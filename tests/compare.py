@@ -10,7 +10,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["claims", "claim_uploads", "model_replies", "score_log", "adjuster_decisions"]
+TABLES = ["claims", "claim_uploads", "model_replies", "score_log", "adjuster_decisions", "claimant_links",
+          "reply_usage"]
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

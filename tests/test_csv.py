@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from claimwright.functions.conversion import NULL_TOKENS
 from claimwright.operators import uploads as U
-from claimwright.schema import CLAIM_INPUT_FIELDS, string_limit
+from claimwright.schema import CLAIM_INPUT_COLUMNS, CLAIM_INPUT_FIELDS, string_limit
 from claimwright.sources.csv import read_claims_csv, write_claims_csv
 from claimwright.sources.tables import read_table
 from tests.conftest import data_dir
@@ -45,3 +47,23 @@ def test_sixty_column_files_are_accepted(spark, tmp_path):
     assert lines.count() == claims.count()
     numbers = [r["line_number"] for r in lines.collect()]
     assert sorted(numbers) == list(range(2, claims.count() + 2))
+
+
+def test_each_file_has_its_own_column_order(spark, tmp_path):
+    claims = read_table(spark, data_dir("sf0.001"), "claims")
+    landing = tmp_path / "landing+files"
+    write_claims_csv(claims, str(landing / "a b"))
+    write_claims_csv(claims, str(landing / "reversed"), CLAIM_INPUT_COLUMNS[::-1])
+    lines = read_claims_csv(spark, str(landing))
+    assert {r[0].split("/")[0] for r in lines.select("upload_file").distinct().collect()} == {"a b", "reversed"}
+    want = sorted(str(r[0]) for r in claims.select("claim_id").collect())
+    for folder in ["a b", "reversed"]:
+        rows = lines.where(lines.upload_file.startswith(folder)).select("claim_id").collect()
+        assert sorted(str(r[0]) for r in rows) == want
+
+
+def test_a_file_without_an_input_column_fails(spark, tmp_path):
+    claims = read_table(spark, data_dir("sf0.001"), "claims")
+    write_claims_csv(claims, str(tmp_path / "short"), CLAIM_INPUT_COLUMNS[1:])
+    with pytest.raises(Exception, match="no column claim_id"):
+        read_claims_csv(spark, str(tmp_path / "short")).collect()

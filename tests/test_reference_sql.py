@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from claimwright.plans import backlog, current, decisions, reports
+from claimwright.plans import backlog, current, decisions, investigation, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -47,6 +47,9 @@ CASES = {
     "apply_adjuster_decisions": (decisions.apply_adjuster_decisions, decisions.APPLY_ADJUSTER_DECISIONS_SQL),
     "adjuster_agreement_by_tier": (decisions.adjuster_agreement_by_tier, decisions.ADJUSTER_AGREEMENT_BY_TIER_SQL),
     "decision_revisions": (decisions.decision_revisions, decisions.DECISION_REVISIONS_SQL),
+    "claim_history_by_claimant": (investigation.claim_history_by_claimant,
+                                  investigation.CLAIM_HISTORY_BY_CLAIMANT_SQL),
+    "claimant_networks": (investigation.claimant_networks, investigation.CLAIMANT_NETWORKS_SQL),
     "review_turnaround": (decisions.review_turnaround, decisions.REVIEW_TURNAROUND_SQL),
 }
 
