@@ -25,10 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.llm.links import components
-from claimwright.llm.stages import documents, small_or_shuffled, stored
+from claimwright.functions.components import components
+from claimwright.llm.stages import documents, small_or_shuffled
 from claimwright.llm.words import shingle_sets
 from claimwright.session import ship_package
+from claimwright.sources.storage import stored
 
 # Shingles are counted in this many slots: enough to tell passages that very many documents share.
 SLOT_BITS = 18

@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: stored intermediate tables and code shipping."""
+"""Helpers shared by the text operators: small tables and code shipping."""
 
 from __future__ import annotations
 
@@ -8,19 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.session import ship_package
-from claimwright.sources.storage import new_run_dir
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared work root and read it back.
-
-    Costly rows that several steps read are computed once, and a lost executor
-    re-reads them instead of computing them again.
-    """
-    spark = df.sparkSession
-    path = f"{new_run_dir(spark, job)}/data"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_or_shuffled(ids: DataFrame, most: int = 2_000_000) -> DataFrame:

@@ -24,9 +24,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.llm.stages import stored
 from claimwright.session import ship_package
-from claimwright.sources.storage import new_run_dir
+from claimwright.sources.storage import new_run_dir, stored
 
 # An archive is closed once it has this many bytes; the usual size is about a gigabyte.
 ARCHIVE_BYTES = 1 << 30
