@@ -79,6 +79,19 @@ def first_attempts(parsed: DataFrame) -> DataFrame:
     return picked.select("claim_id", "_a.*")
 
 
+def first_replies(replies: DataFrame, claims: DataFrame | None = None) -> DataFrame:
+    """Like :func:`first_attempts`, but chosen before parsing, so one reply per claim is parsed.
+
+    With ``claims`` given, only the replies to those claims are read.
+    """
+    if claims is not None:
+        replies = replies.join(claims.select("claim_id"), "claim_id", "left_semi")
+    fields = [c for c in replies.columns if c != "claim_id"]
+    picked = replies.groupBy("claim_id").agg(F.min_by(F.struct(*fields), F.col("attempt_id")).alias("_a"))
+    parsed = with_parsed_reply(picked.select("claim_id", "_a.*"), "reply")
+    return parsed.select(*PARSE_COLUMNS, "model", "prompt_version", "requested_at")
+
+
 def decision_path(score: Column, tier: Column, flags: dict[str, Column], model: Column,
                   prompt_version: Column) -> Column:
     """Audit record as JSON text: score, tier, the six rules with weight and flag."""

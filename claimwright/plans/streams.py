@@ -37,9 +37,9 @@ def intake_daily_counts_stream(spark: SparkSession, data_dir: str, run_dir: str
 def score_claims_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or storage.new_run_dir(spark, "score_stream")
     # Parsed once per start, so replies recorded since the last one count; every micro-batch joins the stored attempts.
-    parsed = I.parse_model_replies(read_table(spark, data_dir, "model_replies"))
+    attempts = I.first_replies(read_table(spark, data_dir, "model_replies"))
     attempts_dir = storage.new_run_dir(spark, "first_attempts")
-    storage.write_parquet(I.first_attempts(parsed), attempts_dir)
+    storage.write_parquet(attempts, attempts_dir)
     SS.run_scoring_stream(spark, stream_source(data_dir, "claim_uploads"), spark.read.parquet(attempts_dir), f"{run}/out",
                           f"{run}/checkpoint")
     return SS.scored_lines(spark, f"{run}/out")

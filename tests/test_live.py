@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimwright.operators import backlog as B
 from claimwright.operators import inference as I
 from claimwright.plans import live
+from claimwright.sources import storage
 from claimwright.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -45,6 +47,51 @@ def test_one_call_per_claim_and_flags_used(spark):
         assert r["ai_initial_notes"] == f"{kind}; {claim['incident_severity'] or 'N/A'}."
 
 
+def test_failed_run_goes_on_and_bad_replies_are_sent_again(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    run = str(tmp_path / "run")
+    calls = spark.sparkContext.accumulator(0)
+
+    def factory(fails: bool):
+        def create():
+            inner = I.KeywordBackend()
+
+            def complete(prompts):
+                calls.add(len(prompts))
+                if fails and any("Vehicle Theft" in p for p in prompts):
+                    raise RuntimeError("backend is down")
+                return inner(prompts)
+
+            return complete
+
+        return create
+
+    with pytest.raises(Exception, match="backend is down"):
+        live.score_backlog_live(spark, folder, factory(True), "test-double", run_dir=run)
+    kept = storage.list_children(spark, f"{run}/live")
+    before = calls.value
+    scored = live.score_backlog_live(spark, folder, factory(False), "test-double", run_dir=run)
+    ids = [r["claim_id"] for r in scored.collect()]
+    open_claims = B.scoreable_backlog(B.unscored_batch(
+        read_table(spark, folder, "claims"), read_table(spark, folder, "score_log"))).count()
+    committed_before = open_claims - (calls.value - before)
+    assert len(ids) == len(set(ids)) == open_claims
+    assert committed_before >= 0 and len(kept) >= 1
+    again = calls.value
+    live.score_backlog_live(spark, folder, factory(True), "test-double", run_dir=run).count()
+    assert calls.value == again
+
+    def unusable():
+        def complete(prompts):
+            calls.add(len(prompts))
+            return ["no answer"] * len(prompts)
+
+        return complete
+
+    assert live.score_backlog_live(spark, folder, unusable, "test-double").count() == 0
+    assert calls.value == again + 2 * open_claims
+
+
 def test_prompt_carries_whole_texts(spark):
     rows = [("C1", "Line one.\nLine two mentions a parked car.\n" + "x" * 1800, "Parked Car")]
     df = spark.createDataFrame(rows, "claim_id string, claim_narrative string, incident_type string")
