@@ -83,8 +83,12 @@ def products(queries: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 def search_rings(best: Best, queries: np.ndarray, pivots: np.ndarray, ids: np.ndarray, x: np.ndarray,
                  pivot: np.ndarray, distance: np.ndarray) -> None:
-    """Go through sorted index rows ring by ring, each query from its best bound down."""
-    new = np.flatnonzero(np.diff(pivot, prepend=-1))
+    """Go through index rows ring by ring, each query from its best bound down.
+
+    Files of the index are each sorted, but one task may read several in any
+    order, so a ring also ends where the distance falls.
+    """
+    new = np.flatnonzero((np.diff(pivot, prepend=-1) != 0) | (np.diff(distance, prepend=0) < 0))
     cuts = np.unique(np.concatenate([np.arange(a, b, RING_ROWS) for a, b in zip(new, [*new[1:], len(pivot)])]))
     ends = np.append(cuts[1:], len(pivot))
     to_pivot = np.sqrt(((queries[:, None] - pivots[None, np.unique(pivot)]) ** 2).sum(2))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimwright.llm.chat import chat_examples, escape, read_back, unescape
-from claimwright.llm.neighbours import top_products
+from claimwright.llm.neighbours import Best, search_rings, top_products
 from claimwright.llm.packing import fill, packed_documents, plan, ranks_path
 from claimwright.llm.shards import deal
 from claimwright.llm.warc import read_archives, read_records, record, with_revisits, write_archives
@@ -133,3 +133,14 @@ def test_nearest_vectors_match_all_products(spark):
     few = top_products(vectors.limit(3), vectors.limit(3)).collect()
     assert len(few) == 6
     assert top_products(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
+def test_files_of_one_pivot_may_come_in_any_order():
+    pivots = np.array([[0.0, 0.0], [95.0, 0.0]])
+    far, near, other = np.arange(90.0, 101), np.arange(1.0, 51), np.array([95.0])
+    x = np.concatenate([far, near, other])
+    rows = np.stack([x, np.zeros(len(x))], axis=1)
+    pivot = np.repeat([0, 1], [len(far) + len(near), 1])
+    best = Best(np.array([-1]), 1)
+    search_rings(best, np.array([[100.0, 0.0]]), pivots, np.arange(len(x)), rows, pivot, np.abs(x - pivots[pivot, 0]))
+    assert best.found[0].tolist() == [[10, 10000]]
