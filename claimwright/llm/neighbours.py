@@ -8,7 +8,8 @@ their inner products from above.  A query goes through the rings from the most
 promising one outwards and stops where no ring can improve its result.
 
 Queries are taken in blocks of bounded size, and each block is held against
-all partitions of the index at once.
+all partitions of the index at once.  Its result is stored before the next
+block is read, so the driver never holds more than one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwright.session import ship_package
-from claimwright.sources.storage import stored
+from claimwright.sources.storage import new_run_dir, stored
 
 PIVOTS = 64
 QUERIES_PER_PASS = 4096
@@ -126,9 +127,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
     centres = np.zeros((max(1, len(sample)), width))
     for i, row in enumerate(sample):
         centres[i, : len(row["v"])] = row["v"]
-    indexed, found = index(vectors, centres), None
+    indexed, path = index(vectors, centres), f"{new_run_dir(spark, 'neighbours')}/data"
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
 
-    def search(ids: np.ndarray, asked: np.ndarray) -> DataFrame:
+    def search(ids: np.ndarray, asked: np.ndarray) -> None:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = Best(ids, k)
             for table in held(batches):
@@ -139,16 +141,18 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, sizes)), pa.array(rows[:, 0]), pa.array(rows[:, 1])],
                                              ["query_id", "id", "score"])
 
-        return indexed.mapInArrow(run, "query_id long, id long, score long")
+        found = indexed.mapInArrow(run, "query_id long, id long, score long").withColumn("rank", F.row_number().over(order))
+        found.where(F.col("rank") <= k).select(*names).write.mode("append").parquet(path)
 
+    names = ["query_id", "rank", "id", "score"]
     block: list[tuple[int, list[float]]] = []
     for row in queries.select("id", "v").toLocalIterator():
         block.append((row["id"], row["v"]))
         if len(block) == QUERIES_PER_PASS:
-            found, block = _also(found, search(*_block(block, width))), []
-    found = _also(found, search(*_block(block, width)))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+            search(*_block(block, width))
+            block = []
+    search(*_block(block, width))
+    return spark.read.schema("query_id long, rank int, id long, score long").parquet(path)
 
 
 def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -170,10 +174,6 @@ def _block(rows: list[tuple[int, list[float]]], width: int) -> tuple[np.ndarray,
     return np.array([r[0] for r in rows], np.int64), asked
 
 
-def _also(found: DataFrame | None, more: DataFrame) -> DataFrame:
-    return more if found is None else found.unionByName(more)
-
-
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others, in fixed-point numbers."""
     table = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimwright.llm.chat import chat_examples, escape, read_back, unescape
+from claimwright.llm import neighbours
 from claimwright.llm.neighbours import Best, search_rings, top_products
 from claimwright.llm.packing import fill, packed_documents, plan, ranks_path
 from claimwright.llm.shards import deal
@@ -135,6 +136,18 @@ def test_nearest_vectors_match_all_products(spark):
     assert top_products(vectors.limit(0), vectors.limit(0)).collect() == []
 
 
+def test_results_do_not_depend_on_blocks_of_queries(spark, monkeypatch):
+    x = np.random.default_rng(5).integers(-1000, 1000, (90, 4))
+    vectors = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "id long, v array<double>")
+    queries = vectors.where("id % 10 = 0")
+    whole = top_products(vectors, queries, pivots=3)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_PASS", 4)
+    blocks = top_products(vectors, queries, pivots=3)
+    assert sorted(blocks.collect()) == sorted(whole.collect()) and blocks.count() == 90
+    # The blocks' searches are done and no longer part of the plan.
+    assert "MapInArrow" not in blocks._jdf.queryExecution().toString()
+
+
 def test_files_of_one_pivot_may_come_in_any_order():
     pivots = np.array([[0.0, 0.0], [95.0, 0.0]])
     far, near, other = np.arange(90.0, 101), np.arange(1.0, 51), np.array([95.0])
