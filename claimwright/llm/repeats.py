@@ -4,21 +4,24 @@ A suffix array of a whole corpus has an entry for every word.  Here only
 suffixes that start at a minimiser are kept: of every run of neighbouring word
 groups, the one with the smallest hash.  The choice depends on the words
 alone, so a passage long enough to hold such a run keeps the same suffixes
-wherever it occurs.  Sorted by what they start with, equal suffixes become
-neighbours.  Each is compared with its nearest neighbour from another document
-and the match is extended word by word in both directions.
-
-Neighbours are pairs of adjacent rows, so a passage that a million documents
-share gives a million pairs and not their square.
+wherever it occurs.
+
+A start that occurs twice gives a pair of places.  One that occurs more often,
+such as a line of a licence, says little about the words around it, so there
+the suffixes are told apart by every window of the least length that chose
+them.  Equal windows are sorted by document, and neighbours are paired.  A
+passage that a million documents share gives a million pairs and not their
+square, and every shared window is in some pair.  Each pair is extended word by
+word in both directions.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,90 +31,133 @@ from claimwright.session import ship_package
 from claimwright.sources.storage import stored
 
 LEAST_WORDS = 50
-# Words that a suffix is first sorted by, and then; a passage of LEAST_WORDS holds a full run of groups.
+# Words that a suffix is known by; a passage of LEAST_WORDS holds a full run of groups.
 GROUP_WORDS = 20
-FAR_WORDS = 60
 ROWS_PER_SORT = 2_000_000
+# Bits that mark the starts of crowded suffixes; two starts with one bit only cost time.
+MARK_BITS = 27
 
-PAIR = "id long, place int, other long, other_place int, near long, far long, part int"
+PAIR = "id long, place int, other long, other_place int"
 
 
-def suffixes(docs: DataFrame, key: str, text: str, least_words: int) -> DataFrame:
-    """(near, far, id, place): the suffixes kept, by hashes of their first words."""
+def chosen_suffixes(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For every window of ``least_words``: its text's row, its own hash, and hash and place of the suffix it chooses."""
     run = least_words - GROUP_WORDS + 1
+    for row, data, offsets in blocks(texts):
+        hashes, _, _, first = words(data, offsets)
+        near = joined(hashes, GROUP_WORDS)
+        if len(near) < run:
+            continue
+        owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        starts = np.arange(len(near) - run + 1)
+        starts = starts[owner[starts] == owner[starts + least_words - 1]]
+        chosen = np.lib.stride_tricks.sliding_window_view(near, run)[starts].argmin(axis=1) + starts
+        own = owner[starts]
+        yield row + own, joined(hashes, least_words)[starts].view(np.int64), near[chosen].view(np.int64), (chosen - first[own]).astype(np.int32)
+
+
+def suffixes(texts: DataFrame, least_words: int) -> DataFrame:
+    """(near, id, place): the suffixes kept, by a hash of their first words."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, data, offsets in blocks(batch.column(1)):
-                hashes, _, _, first = words(data, offsets)
-                near, far = joined(hashes, GROUP_WORDS), joined(hashes, FAR_WORDS)
-                if len(near) < run:
-                    continue
-                owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                starts = np.arange(len(near) - run + 1)
-                starts = starts[owner[starts] == owner[starts + least_words - 1]]
-                chosen = np.lib.stride_tricks.sliding_window_view(near, run)[starts].argmin(axis=1) + starts
-                place = np.unique(chosen)
-                own = owner[place]
-                whole = place + FAR_WORDS <= first[own + 1]
-                after = np.zeros(len(place), np.uint64)
-                after[whole] = far[place[whole]]
+            ids = batch.column(0).to_numpy()
+            for row, _, near, place in chosen_suffixes(batch.column(1), least_words):
+                # Later windows never choose an earlier place.
+                new = (np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0)
+                yield pa.RecordBatch.from_arrays([pa.array(near[new]), pa.array(ids[row[new]]), pa.array(place[new])], ["near", "id", "place"])
+
+    return texts.mapInArrow(keep, "near long, id long, place int")
+
+
+def marks(crowded: DataFrame) -> np.ndarray:
+    """A bit for the first ``MARK_BITS`` bits of every ``near``, as bytes."""
+    slot = F.shiftrightunsigned("near", 64 - MARK_BITS) + 1
+    parts = crowded.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        out[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def windows(texts: DataFrame, marked: np.ndarray, least_words: int) -> DataFrame:
+    """(near, window, id, place): every window that chose a marked suffix, by its hash."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for row, window, near, place in chosen_suffixes(batch.column(1), least_words):
+                slot = near.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+                use = (marked[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(near[place].view(np.int64)), pa.array(after.view(np.int64)), pa.array(ids[row + own], pa.int64()),
-                     pa.array((place - first[own]).astype(np.int32))], ["near", "far", "id", "place"])
+                    [pa.array(near[use]), pa.array(window[use]), pa.array(ids[row[use]]), pa.array(place[use])], ["near", "window", "id", "place"])
 
-    chosen = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), F.col(text).cast("string"))
-    return chosen.mapInArrow(keep, "near long, far long, id long, place int")
+    return texts.mapInArrow(read, "near long, window long, id long, place int")
 
 
-def neighbour_pairs(near: np.ndarray, far: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each sorted suffix, the row of its nearest neighbour from another document, or -1.
+def runs(window: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The run of equal window and id that each sorted row belongs to, and where the runs start and end."""
+    new = (np.diff(window) != 0) | (np.diff(ids) != 0)
+    return np.append(0, np.cumsum(new)), np.concatenate([[0], np.flatnonzero(new) + 1, [len(ids)]])
 
-    Of the rows before and after, one that shares the longer start is taken.
-    """
-    n = len(ids)
-    new = np.flatnonzero((np.diff(near, prepend=near[:1]) != 0) | (np.diff(ids, prepend=ids[:1]) != 0))
-    edges = np.concatenate([[0], new[new > 0], [n]])
-    run = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+
+def neighbour_pairs(window: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each sorted row, one with the same window from the document before, else the one after, or -1."""
+    run, edges = runs(window, ids)
     before, after = edges[run] - 1, edges[run + 1]
-    after[after == n] = -1
-    before[(before >= 0) & (near[before] != near)] = -1
-    after[(after >= 0) & (near[after] != near)] = -1
-    use_after = (after >= 0) & ((before < 0) | ((far[before] != far) & (far[after] == far)))
-    return np.where(use_after, after, before)
+    after[after == len(ids)] = -1
+    before[(before >= 0) & (window[before] != window)] = -1
+    after[(after >= 0) & (window[after] != window)] = -1
+    return np.where(before >= 0, before, after)
 
 
-def sorted_pairs(kept: DataFrame) -> DataFrame:
-    """(id, place, other, other_place): every suffix with its neighbour in the sorted order."""
-    spark = kept.sparkSession
+def window_pairs(found: DataFrame) -> DataFrame:
+    """(id, place, other, other_place): every window's suffix with that of an equal window in another document."""
+    spark = found.sparkSession
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), pa.schema(
-            [("near", pa.int64()), ("far", pa.int64()), ("id", pa.int64()), ("place", pa.int32())]))
+            [("near", pa.int64()), ("window", pa.int64()), ("id", pa.int64()), ("place", pa.int32())]))
         if not len(table):
             return
-        near, far, ids, place = (table[c].to_numpy() for c in ("near", "far", "id", "place"))
-        other = neighbour_pairs(near, far, ids)
+        window, ids, place = (table[c].to_numpy() for c in ("window", "id", "place"))
+        other = neighbour_pairs(window, ids)
         rows = np.flatnonzero(other >= 0)
-        with_other = [ids[rows], place[rows], ids[other[rows]], place[other[rows]], near[rows], far[rows]]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, with_other), pa.nulls(len(rows), pa.int32())], names)
-        # The outermost rows may have their neighbour in the next partition.
-        ends, part = np.array([0, len(ids) - 1]), TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[ends]), pa.array(place[ends]), pa.nulls(2, pa.int64()), pa.nulls(2, pa.int32()), pa.array(near[ends]),
-             pa.array(far[ends]), pa.array([part, part], pa.int32())], names)
-
-    names = [field.split()[0] for field in PAIR.split(", ")]
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + kept.count() // ROWS_PER_SORT)
-    order = ["near", "far", "id", "place"]
-    found = stored(kept.repartitionByRange(n, *order).sortWithinPartitions(*order).mapInArrow(pair, PAIR), "suffix-pairs")
-    ends = sorted(found.where("part IS NOT NULL").collect(), key=lambda r: (r["part"], r["near"], r["far"], r["id"], r["place"]))
-    across = [(b["id"], b["place"], a["id"], a["place"]) for a, b in zip(ends, ends[1:])
-              if a["part"] != b["part"] and a["near"] == b["near"] and a["id"] != b["id"]]
-    shape = "id long, place int, other long, other_place int"
-    return found.where("part IS NULL").select("id", "place", "other", "other_place").unionByName(
-        spark.createDataFrame(across, shape))
+        pairs = pa.table([ids[rows], place[rows], ids[other[rows]], place[other[rows]]], names[:4])
+        # The windows of one suffix are close together here and mostly give the same pair.
+        for batch in pairs.group_by(names[:4]).aggregate([]).select(names[:4]).to_batches():
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.nulls(len(batch), pa.int64())], names)
+        # The outermost documents may have their neighbour in another partition.
+        run, _ = runs(window, ids)
+        ends = np.flatnonzero((run == 0) | (run == run[-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[ends]), pa.array(place[ends]), pa.nulls(len(ends), pa.int64()),
+                                          pa.nulls(len(ends), pa.int32()), pa.array(window[ends])], names)
+
+    names = ["id", "place", "other", "other_place", "window"]
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + found.count() // ROWS_PER_SORT)
+    # Equal windows of one document stay in one partition.
+    order = ["near", "window", "id"]
+    pairs = stored(found.repartitionByRange(n, *order).sortWithinPartitions(*order).mapInArrow(pair, f"{PAIR}, window long"), "window-pairs")
+    ends = defaultdict(list)
+    for r in pairs.where("window IS NOT NULL").collect():
+        ends[r["window"]].append((r["id"], r["place"]))
+    across = []
+    for places in ends.values():
+        first, last = min(places), max(places)
+        if first[0] != last[0]:
+            across += [(*p, *(first if p[0] != first[0] else last)) for p in places]
+    return pairs.where("window IS NULL").select(names[:4]).unionByName(spark.createDataFrame(across, PAIR))
+
+
+def suffix_pairs(docs: DataFrame, key: str, text: str, least_words: int) -> DataFrame:
+    """(id, place, other, other_place): places that together lie in every window that two documents share."""
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), F.col(text).cast("string"))
+    at = F.struct("id", "place")
+    repeated = stored(suffixes(texts, least_words).groupBy("near").agg(
+        F.count(F.lit(1)).alias("n"), F.min(at).alias("a"), F.max(at).alias("b")).where("a.id != b.id"), "repeated-suffixes")
+    twice = repeated.where("n = 2").selectExpr("a.id", "a.place", "b.id AS other", "b.place AS other_place")
+    crowded = marks(repeated.where("n > 2"))
+    return twice.unionByName(window_pairs(stored(windows(texts, crowded, least_words), "windows")))
 
 
 def extend(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], least_words: int) -> list[tuple[int, int, int]]:
@@ -177,8 +223,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     not reported.  Rows without an id or text are left out.
     """
     ship_package(docs.sparkSession)
-    kept = stored(suffixes(docs, key, text, least_words), "suffixes")
-    found = matches(docs, key, text, sorted_pairs(kept), least_words)
+    found = matches(docs, key, text, suffix_pairs(docs, key, text, least_words), least_words)
     order = Window.partitionBy("id").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     apart = found.withColumn("new", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))

@@ -12,6 +12,7 @@ from claimwright.llm.contamination import clean_documents, contaminated, nearest
 from claimwright.llm.language import fit, known_language, predictor
 from claimwright.llm.personal import KINDS, accepted_spans, candidates, classify, estimate, redact, redacted_documents
 from claimwright.llm.repeats import repeated_passages
+from claimwright.llm.words import joined, words
 
 ENGLISH = "the of and with for that this from are was have not they which their would there been when more".split()
 GERMAN = "der die und nicht mit für dass eine auch werden sich über wurde nach wie einer noch sein haben zwischen".split()
@@ -50,6 +51,22 @@ def test_shared_passages_are_found_in_every_document(spark):
     assert repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_passages_around_a_frequent_line_are_found(spark):
+    rng = random.Random(6)
+    fresh = lambda n: " ".join(f"u{rng.randrange(10**9)}" for _ in range(n))
+    # A line with a small hash is what every window around it is known by.
+    start = lambda text: joined(words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))[0], 20)[0]
+    line, texts = min((fresh(20) for _ in range(2000)), key=start), []
+    for _ in range(60):
+        # Two documents share 52 words around a line that all documents have.
+        before, after = fresh(16), fresh(16)
+        texts += [f"{fresh(40)} {before} {line} {after} {fresh(40)}" for _ in range(2)]
+    texts.append(" ".join([texts[0]] * 2))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r["id"], len(texts[r["id"]][r["start"] : r["end"]].split()), r["first_id"]) for r in repeated_passages(docs).collect())
+    assert found == [(0, 132, 0)] + [(i, 52, i - i % 2) for i in range(1, 120)] + [(120, 132, 0)] * 2
+
+
 def test_edit_distance_matches_a_table():
     rng = random.Random(3)
     for _ in range(200):
