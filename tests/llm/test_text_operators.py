@@ -36,6 +36,17 @@ def test_languages_are_learned_and_odd_texts_are_unknown(spark):
     assert known_language(docs.limit(0)).collect() == []
 
 
+def test_only_texts_like_a_learned_language_stay(spark):
+    rng = random.Random(7)
+    russian = "который был очень хорош но я не знаю можно ли будет купить его в магазине до конца недели".split()
+    french = "les des est dans que pour une qui sur pas plus par avec sont mais nous vous cette tout être".split()
+    rows = [(_text(rng, w, 200), lang) for w, lang in [(ENGLISH, "en"), (GERMAN, "de"), (french, "fr")] * 100]
+    docs = spark.createDataFrame(rows + [(_text(rng, russian, 200), None) for _ in range(20)], "text string, lang string")
+    kept = known_language(docs)
+    assert kept.where("lang IS NOT NULL").count() == 300 and kept.where("lang IS NULL").count() < 10
+    assert known_language(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 320
+
+
 def test_shared_passages_are_found_in_every_document(spark):
     rng = random.Random(2)
     fresh = lambda n: " ".join(f"u{rng.randrange(10**9)}" for _ in range(n))
