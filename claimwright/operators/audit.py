@@ -3,7 +3,8 @@
 The decision path is JSON text: normally an object ``{fraud_score,
 triage_category, rules_fired: [{rule, weight, fired}] x6, model_used,
 prompt_version}``; older rows may hold a bare list whose entries use ``rule`` or
-``rule_name``, ``weight`` or ``score`` and ``fired`` or ``triggered``.
+``rule_name``, ``weight`` or ``score`` and ``fired`` or ``triggered``.  A text that isn't exactly
+one JSON value, or has an object that repeats a key, is invalid.
 """
 
 from __future__ import annotations
@@ -12,19 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.filters import where_once
+from claimwright.functions.json import only_value, parsed_alone
 
 _ENTRY_COUNT = 6
 
 
-def _parsed(path: Column) -> Column:
-    """The path's JSON value, or NULL unless the whole text is one value.
+def _with_path(score_log: DataFrame) -> DataFrame:
+    """``score_log`` with the parsed decision path in ``_v``: NULL unless the whole text is one JSON value.
 
-    The parser ignores text after a value.  Inside brackets such text is an
-    error, but for a closing bracket, which is an error inside braces.
+    The steps are columns of their own, so that each path is parsed once.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), path, F.lit("]")))
-    held = F.try_parse_json(F.concat(F.lit('{"path":'), path, F.lit("}")))
-    return F.when(held.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    return score_log.withColumn("_parsed", parsed_alone(F.col("ai_decision_path"))).withColumn("_v", only_value(F.col("_parsed")))
 
 
 def _is_array(v: Column) -> Column:
@@ -56,8 +55,8 @@ def _entry_fired(e: Column) -> Column:
 
 def explain_rules(score_log: DataFrame) -> DataFrame:
     """One row per rule entry of each readable decision path."""
-    v = _parsed(F.col("ai_decision_path"))
-    staged = score_log.select(
+    v = F.col("_v")
+    staged = _with_path(score_log).select(
         "batch_id", "claim_id",
         _entries(v).alias("_entries"),
         F.when(~_is_array(v), F.try_variant_get(v, "$.fraud_score", "double")).alias("path_fraud_score"),
@@ -81,11 +80,8 @@ def _two_decimals(x: Column) -> Column:
 
 def audit_path_consistency(score_log: DataFrame) -> DataFrame:
     """Score-log rows whose decision path is missing, unreadable, legacy or disagrees."""
-    path = F.col("ai_decision_path")
-    v = _parsed(path)
-    staged = score_log.select(
-        "batch_id", "claim_id", "ai_fraud_score", "ai_triage_category", path.alias("_path"),
-        v.alias("_v"),
+    staged = _with_path(score_log).select(
+        "batch_id", "claim_id", "ai_fraud_score", "ai_triage_category", F.col("ai_decision_path").alias("_path"), "_v",
     ).withColumn("_entries", _entries(F.col("_v")))
     vv = F.col("_v")
     entries = F.col("_entries")
