@@ -10,16 +10,18 @@ partition, a bound fixed by the partition count, so broadcasting it is safe.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from claimwright.sources.storage import work_root
 
 _PART = "_range_part"
+# Ranges of a lazy rank.
+CUTS = 64
 
 
 def with_global_rank(df: DataFrame, order: list[Column], keys: list[str], name: str = "rank",
-                     partitions: int | None = None, lazy: bool = False) -> DataFrame:
+                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1 + number of rows strictly before each row in ``order``.
 
     ``keys`` are the columns ``order`` sorts on.  Rows are first counted per
@@ -31,13 +33,7 @@ def with_global_rank(df: DataFrame, order: list[Column], keys: list[str], name:
     checkpoint rather than re-sampling them.  A key's rank is 1 + the rows of
     all smaller keys; rows get it back through an equi-join on the key, which
     adaptive execution splits if one key is hot.
-
-    ``lazy`` is for views that must read their sources each time they are
-    queried, so nothing may be materialised when they are defined: the rank is
-    then a plain ``rank()`` over one window, which ranks in a single task.
     """
-    if lazy:
-        return df.withColumn(name, F.rank().over(Window.orderBy(*order)).cast("int"))
     spark = df.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,6 +55,40 @@ def with_global_rank(df: DataFrame, order: list[Column], keys: list[str], name:
     return df.join(key_ranks, condition, "inner").drop(*[f"_k_{k}" for k in keys])
 
 
+def cut_points(df: DataFrame, key: Column) -> list[Row]:
+    """Up to ``CUTS`` ascending values of a struct ``key`` that split the rows of ``df`` about evenly."""
+    sample = df.select(key.alias("k")).orderBy(F.rand(1)).limit(CUTS * 32)
+    values = [row["k"] for row in sample.distinct().orderBy("k").collect()]
+    return values[:: max(1, -(-len(values) // CUTS))]
+
+
+def with_lazy_rank(df: DataFrame, key: Column, cuts: list[Row], name: str = "rank") -> DataFrame:
+    """Add the rank by ascending ``key``, a struct, without storing anything.
+
+    This is for views, which read their sources each time they are queried.
+    ``cuts`` split the rows into ranges: a row's rank is its rank within its
+    range plus the rows of all lower ranges.  That holds for any cuts, so those
+    chosen when a view is defined stay right as its data changes; they only
+    decide how evenly the work is spread.
+    """
+    kind = df.select(key.alias("k")).schema["k"].dataType
+
+    def range_of(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high + 1) // 2
+        cut = F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(cuts[middle - 1], kind)])
+        return F.when(F.col("_key") < cut, range_of(low, middle - 1)).otherwise(range_of(middle, high))
+
+    ranged = df.withColumn("_key", key).withColumn(_PART, range_of(0, len(cuts)))
+    # One row per range, so neither the window nor the broadcast grows with the data.
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows")).select(
+        _PART, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    rank = F.rank().over(Window.partitionBy(_PART).orderBy("_key")) + F.col("_offset")
+    return ranged.join(F.broadcast(sizes), _PART).withColumn(name, rank.cast("int")).drop("_key", _PART, "_offset")
+
+
 def number_within(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
     """Number each ``key``'s rows from 1 in ascending ``order``.
 

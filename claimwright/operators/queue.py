@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from claimwright import rules as R
 from claimwright.functions.ranking import with_global_rank
 from claimwright.functions.text import default_if_empty
-from claimwright.schema import SCORED_CLAIM_COLUMNS
+from claimwright.operators.scores import current_scores, merge_score_results
+from claimwright.schema import CLAIM_INPUT_COLUMNS, SCORED_CLAIM_COLUMNS
+from claimwright.sources.storage import stored
 
 ALL = "All"
 
@@ -119,42 +121,54 @@ def decision_summary(current: DataFrame) -> DataFrame:
     )
 
 
-def recently_processed(current: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most recently scored current rows, with previews and a position."""
-    rows = current.where(F.col("ai_processed_at").isNotNull()).select(
+def latest_processed(claims: DataFrame, score_log: DataFrame, n: int = 10) -> DataFrame:
+    """(claim_id, rank) of the ``n`` claims rows whose current score is the most recent.
+
+    Only ids and times are read to choose them.
+    """
+    times = score_log.groupBy("claim_id").agg(F.max("ai_processed_at").alias("ai_processed_at"))
+    order = [F.col("ai_processed_at").desc(), F.col("claim_id").asc()]
+    # A distributed top-n; the window then runs over at most n rows.
+    top = claims.select("claim_id").join(times.where("ai_processed_at IS NOT NULL"), "claim_id").orderBy(*order).limit(n)
+    return top.select("claim_id", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+
+
+def recently_processed(claims: DataFrame, score_log: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most recently scored claims rows, with previews and a position.
+
+    The rows are chosen first, and then their notes and audit records are fetched.
+    """
+    top = F.broadcast(stored(latest_processed(claims, score_log, n), "recently_processed"))
+    scores = current_scores(score_log.join(top, "claim_id", "left_semi"))
+    return scores.join(top, "claim_id").select(
         "claim_id", "ai_fraud_score", "ai_triage_category", "processing_status", "ai_model_used",
         "ai_prompt_version", "ai_processed_at",
         F.substring("ai_initial_notes", 1, 120).alias("notes_preview"),
         F.substring("ai_recommended_action", 1, 120).alias("action_preview"),
-        "ai_decision_path",
+        "ai_decision_path", "rank",
     )
-    order = [F.col("ai_processed_at").desc(), F.col("claim_id").asc()]
-    # A distributed top-n; the window then runs over at most n rows.
-    top = rows.orderBy(*order).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 # Per-tier quotas of the review sample and how each tier is ordered.
 SAMPLE_QUOTAS = {R.CRITICAL: 10, R.HIGH: 15, R.MEDIUM: 15, R.LOW: 10}
 
 
-def review_sample(current: DataFrame, quotas: dict[str, int] | None = None) -> DataFrame:
-    """Top claims per tier by the tier's own ordering, with their slot.
+def sample_slots(claims: DataFrame, score_log: DataFrame, quotas: dict[str, int]) -> DataFrame:
+    """(claim_id, total_claim_amount_usd, slot): the top claims per tier by the tier's own ordering.
 
     Critical and Medium by score descending, High by amount descending (NULL
-    last), Low by score ascending; ties to the smaller claim id.  The literal
-    bound on the row number lets Spark cut each tier to its quota inside every
-    task before the shuffle, so at most a quota's worth of rows per tier and
-    task moves, however large a tier is.
+    last), Low by score ascending; ties to the smaller claim id.  Of the texts
+    only whether they are NULL is carried along.  The literal bound on the row
+    number lets Spark cut each tier to its quota inside every task before the
+    shuffle, so at most a quota's worth of rows per tier and task moves,
+    however large a tier is.
     """
-    quotas = quotas or SAMPLE_QUOTAS
+    ready = F.col("ai_initial_notes").isNotNull() & F.col("ai_recommended_action").isNotNull()
+    facts = score_log.select("claim_id", "batch_id", "ai_processed_at", "ai_fraud_score", "ai_triage_category", ready.alias("ready"))
+    scores = current_scores(facts, ["ai_fraud_score", "ai_triage_category", "ready"])
     tier = F.col("ai_triage_category")
-    cand = current.where(
-        F.col("ai_fraud_score").isNotNull()
-        & F.col("ai_initial_notes").isNotNull()
-        & F.col("ai_recommended_action").isNotNull()
-        & tier.isin(*quotas.keys())
-    )
+    cand = claims.select("claim_id", "total_claim_amount_usd").join(
+        scores.where(F.col("ready") & F.col("ai_fraud_score").isNotNull() & tier.isin(*quotas)), "claim_id")
     score = F.col("ai_fraud_score")
     amount = F.col("total_claim_amount_usd")
     key1 = F.when(tier == R.HIGH, amount.isNull().cast("int")).otherwise(F.lit(0))
@@ -169,4 +183,24 @@ def review_sample(current: DataFrame, quotas: dict[str, int] | None = None) -> D
         quota = F.when(tier == name, F.lit(k)).otherwise(quota)
     ranked = cand.withColumn("slot", F.row_number().over(w).cast("int"))
     kept = ranked.where(F.col("slot") <= max(quotas.values())).where(F.col("slot") <= quota)
-    return kept.select(*SCORED_CLAIM_COLUMNS, "slot")
+    return kept.select("claim_id", "total_claim_amount_usd", "slot")
+
+
+def review_sample(claims: DataFrame, score_log: DataFrame, quotas: dict[str, int] | None = None) -> DataFrame:
+    """The claims of :func:`sample_slots` with all their columns and their slot.
+
+    Of several claims rows with the same id and amount, each takes one of the
+    slots chosen for them.
+    """
+    quotas = quotas or SAMPLE_QUOTAS
+    same = ["claim_id", "total_claim_amount_usd"]
+    slots = stored(sample_slots(claims, score_log, quotas), "review_sample").withColumn(
+        "_nth", F.row_number().over(Window.partitionBy(*same).orderBy("slot")))
+    ids = F.broadcast(slots.select("claim_id").distinct())
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy(F.xxhash64(*CLAIM_INPUT_COLUMNS)))
+    rows = claims.join(ids, "claim_id", "left_semi").withColumn("_nth", nth).where(F.col("_nth") <= sum(quotas.values()))
+    slots = slots.select(F.col("claim_id").alias("_id"), F.col("total_claim_amount_usd").alias("_amount"), F.col("_nth").alias("_slot_nth"), "slot")
+    chosen = rows.join(F.broadcast(slots), (F.col("claim_id") == F.col("_id")) & (F.col("_nth") == F.col("_slot_nth"))
+                       & F.col("total_claim_amount_usd").eqNullSafe(F.col("_amount")))
+    current = merge_score_results(chosen, score_log.join(ids, "claim_id", "left_semi"), ["slot"])
+    return current.select(*SCORED_CLAIM_COLUMNS, "slot")

@@ -64,26 +64,27 @@ def left_join_on_claim(left: DataFrame, right: DataFrame, key: str = "claim_id")
     return left.join(right, key, "left")
 
 
-def merge_scores(claims: DataFrame, scores: DataFrame) -> DataFrame:
+def merge_scores(claims: DataFrame, scores: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Set the AI columns and routed status of scored claims; others untouched.
 
     ``scores`` has one row per claim_id with the AI columns and
     ``processing_status``.  A matched row takes every AI column from it (a NULL
     overwrites); unmatched rows keep their status and get NULL AI columns.
+    ``carry`` names further columns of ``claims`` to keep.
     """
     right = scores.select(
         "claim_id", F.lit(True).alias("_matched"),
         *[F.col(c) for c in AI_COLUMNS],
         F.col("processing_status").alias("_new_status"),
     )
-    joined = left_join_on_claim(claims.select(*CLAIM_INPUT_COLUMNS), right)
+    joined = left_join_on_claim(claims.select(*CLAIM_INPUT_COLUMNS, *(carry or [])), right)
     status = F.when(F.col("_matched"), F.col("_new_status")).otherwise(F.col("processing_status"))
     return joined.select(
         *[status.alias(c) if c == "processing_status" else F.col(c) for c in CLAIM_INPUT_COLUMNS],
-        *AI_COLUMNS,
+        *AI_COLUMNS, *(carry or []),
     )
 
 
-def merge_score_results(claims: DataFrame, score_log: DataFrame) -> DataFrame:
+def merge_score_results(claims: DataFrame, score_log: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Claims with each scored claim's current score applied (row count kept)."""
-    return merge_scores(claims, current_scores(score_log))
+    return merge_scores(claims, current_scores(score_log), carry)

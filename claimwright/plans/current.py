@@ -110,12 +110,13 @@ def decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recently_processed(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return queue.recently_processed(current_claims(spark, data_dir), n)
+    return queue.recently_processed(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "score_log"), n)
 
 
 def build_review_sample(spark: SparkSession, data_dir: str, table: str = "review_sample") -> DataFrame:
     """Build the portal's review sample and save it as a table, replacing the last one."""
-    return sinks.save_table(queue.review_sample(current_claims(spark, data_dir)), table)
+    sample = queue.review_sample(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "score_log"))
+    return sinks.save_table(sample, table)
 
 
 def sample_triage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a frame to a new directory (fails rather than overwrite)."""
-    df.write.mode("errorifexists").parquet(path)
+def write_parquet(df: DataFrame, path: str, folders: str | None = None) -> None:
+    """Write a frame to a new directory (fails rather than overwrite).
+
+    With ``folders``, each value of that column gets a folder of few files, so
+    a filter on it opens only those.
+    """
+    if folders:
+        df.repartition(folders).write.mode("errorifexists").partitionBy(folders).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from claimwright import rules as R
 from claimwright.operators import profiling, queue, review, scores, uploads as U
@@ -35,7 +36,7 @@ def test_review_sample_per_tier(spark, tables):
     current = _current_frame(tables).toPandas()
     cand = current[current.ai_fraud_score.notna() & current.ai_initial_notes.notna()
                    & current.ai_recommended_action.notna()]
-    got = queue.review_sample(_current_frame(tables)).toPandas()
+    got = queue.review_sample(tables["claims"], tables["score_log"]).toPandas()
     for tier, k in queue.SAMPLE_QUOTAS.items():
         rows = cand[cand.ai_triage_category == tier].copy()
         if tier == R.HIGH:
@@ -56,6 +57,18 @@ def test_review_sample_per_tier(spark, tables):
     assert len(got) <= 50
 
 
+def test_sample_of_repeated_claims_has_all_their_rows(spark, tables):
+    one = tables["claims"].join(tables["score_log"].where("ai_triage_category = 'Low_Standard_Review'"), "claim_id", "left_semi").limit(1)
+    claims = one.unionByName(one).unionByName(one.withColumn("insured_zip", F.lit("another"))).unionByName(
+        one.withColumn("total_claim_amount_usd", F.lit(None).cast("double")))
+    log = tables["score_log"].join(one, "claim_id", "left_semi").withColumns({"ai_initial_notes": F.lit("n"), "ai_recommended_action": F.lit("a")})
+    rows = queue.review_sample(claims, log).collect()
+    assert sorted(r["slot"] for r in rows) == [1, 2, 3, 4]
+    assert sum(r["insured_zip"] == "another" for r in rows) == sum(r["total_claim_amount_usd"] is None for r in rows) == 1
+    latest = queue.recently_processed(claims, log, 3).collect()
+    assert sorted(r["rank"] for r in latest) == [1, 2, 3] and {r["notes_preview"] for r in latest} == {"n"}
+
+
 def test_approximate_sketches_within_bounds(spark, tables):
     claims = tables["claims"]
     from claimwright.operators.scoring import rules_only_score

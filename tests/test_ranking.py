@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.ranking import has_descent, with_global_rank
+from claimwright.functions.ranking import cut_points, has_descent, with_global_rank, with_lazy_rank
 
 
 def test_global_rank_matches_window_rank(spark):
@@ -20,6 +20,18 @@ def test_global_rank_matches_window_rank(spark):
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+def test_lazy_rank_holds_for_any_cuts(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([None, *map(float, range(40))]), rng.choice(["a", "b", None])) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "score double, key string")
+    key = F.struct(F.col("score").isNull(), F.col("score"), F.col("key"))
+    want = sorted(df.withColumn("rank", F.rank().over(Window.orderBy(key))).collect(), key=repr)
+    cuts = cut_points(df, key)
+    assert len(cuts) > 20
+    for chosen in (cuts, cuts[:1], cut_points(df.limit(3), key), []):
+        assert sorted(with_lazy_rank(df, key, chosen).select("score", "key", "rank").collect(), key=repr) == want
+
+
 def test_global_rank_on_empty_frame(spark):
     df = spark.createDataFrame([], "score double, key string")
     assert with_global_rank(df, [F.col("score").desc()], ["score"]).count() == 0
