@@ -24,8 +24,8 @@ from claimwright.session import ship_package
 
 # One edit per this many characters of an item.
 CHARS_PER_EDIT = 20
-# A shorter item is too common a phrase to show that a document holds a test.
-LEAST_CHARS = 40
+# A shorter item is searched for as it is, between word boundaries: an edit could make it another phrase.
+EDITED_FROM_CHARS = 40
 # Items searched for in one pass over the documents; more take more passes.
 ITEMS_PER_PASS = 5000
 
@@ -69,11 +69,17 @@ def nearest_end(pattern: str, text: str) -> tuple[int, int]:
     return best, best_end
 
 
+def apart(text: str, start: int, end: int) -> bool:
+    """Whether a part of ``text`` neither begins nor ends within a word."""
+    inside = lambda i: 0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()
+    return not inside(start) and not inside(end)
+
+
 class Items:
     """The benchmark items of one pass, ready for searching."""
 
     def __init__(self, items: list[tuple[int, str]], chars_per_edit: int) -> None:
-        self.items = [(item_id, text, len(text) // chars_per_edit) for item_id, text in items]
+        self.items = [(item_id, text, len(text) // chars_per_edit if len(text) >= EDITED_FROM_CHARS else 0) for item_id, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
@@ -103,6 +109,8 @@ class Items:
                 if distance > edits:
                     continue
                 end += lo
+                if len(item) < EDITED_FROM_CHARS and not apart(text, end - len(item), end):
+                    continue
                 before = text[max(lo, end - len(item) - edits) : end]
                 start = end - nearest_end(item[::-1], before[::-1])[1]
                 found.append({"item_id": item_id, "start": start, "end": end, "distance": distance})
@@ -116,7 +124,7 @@ def passes(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[in
         F.col(text).isNotNull() & F.col(item).isNotNull())
     block: list[tuple[int, str]] = []
     for item_id, words in usable.toLocalIterator():
-        if len(words.strip()) >= LEAST_CHARS:
+        if words.strip():
             block.append((item_id, plain(words.strip())))
         if len(block) == ITEMS_PER_PASS:
             yield block
@@ -143,7 +151,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
                  item: str = "item_id", item_text: str = "text") -> DataFrame:
     """(key, item_id, start, end, distance): every occurrence of a benchmark item in a document.
 
-    NULL, blank and very short items match nothing, and so do NULL texts.
+    Items under 40 characters must occur word for word.  NULL and blank items
+    match nothing, and so do NULL texts.
     """
     ship_package(docs.sparkSession)
     chosen = docs.select(F.col(key), F.col(text).cast("string").alias("_text"))
@@ -155,7 +164,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without those that contain a benchmark item; rows with a NULL text stay."""
+    """``docs`` without those that contain a benchmark item; rows with a NULL text stay.
+
+    An item of a single common word would take many documents with it, so such
+    items should be left out of ``benchmark``.
+    """
     ship_package(docs.sparkSession)
     for items in passes(benchmark, "item_id", "text"):
         docs = docs.where(F.size(finder(items)(F.col(text).cast("string"))) == 0)

@@ -30,8 +30,8 @@ UNKNOWN = "und"
 # Labelled texts per language that training uses at most, and windows taken from each.
 TEXTS_PER_LANGUAGE = 1500
 WINDOWS_PER_TEXT = 3
-# Of 2,499 labelled texts in four languages that training didn't see, the least sure one scored 0.606.
-LEAST_SCORE = 0.6
+# The share of labelled texts that show how sure the network is of texts it hasn't seen.
+HELD_OUT_ONE_IN = 20
 
 
 @dataclass
@@ -149,15 +149,19 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang") -> Network:
 
 
 def predictor(network: Network) -> object:
-    """A column function from texts to (language, score).
+    """A column function from texts to (language, score, certainty).
 
-    The whole text counts.  A NULL text or one without a letter is ``und`` with
-    score 0, and so is every text when nothing was learned.
+    The whole text counts.  ``score`` is the mean probability of the language
+    over all windows.  ``certainty`` is that of each window's own likeliest
+    language, so a text in two learned languages has a low score but a high
+    certainty.  A NULL text or one without a letter is ``und`` with 0 for both,
+    and so is every text when nothing was learned.
     """
     tables: dict[int, list[np.ndarray]] = {}
 
     def probabilities(texts: pa.Array) -> np.ndarray:
-        total = np.zeros((len(texts), len(network.languages)))
+        """Mean probability of each language by text, and in the last column the certainty."""
+        total = np.zeros((len(texts), len(network.languages) + 1))
         for first, data, offsets in blocks(texts):
             sizes = np.diff(offsets)
             counts = -(-sizes // WINDOW)
@@ -170,42 +174,62 @@ def predictor(network: Network) -> object:
                 s, n = starts[a : a + 256], lengths[a : a + 256]
                 x = padded[s[:, None] + np.arange(WINDOW)]
                 x[np.arange(WINDOW) >= n[:, None]] = 0
-                np.add.at(total, first + owner[a : a + 256], network.windows(x, tables) * n[:, None])
-        return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-30)
+                found = network.windows(x, tables)
+                np.add.at(total, first + owner[a : a + 256], np.column_stack([found, found.max(axis=1)]) * n[:, None])
+        return total / np.maximum(total[:, :-1].sum(axis=1, keepdims=True), 1e-30)
 
     def predict(texts: pa.Array) -> pa.Array:
         if not tables:
             tables.update(network.pair_tables())
         if network.languages:
             found = probabilities(texts)
+            found, certainty = found[:, :-1], found[:, -1]
             best, score = [network.languages[i] for i in found.argmax(axis=1)], found.max(axis=1)
         else:
-            best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(np.clip(score, 0, 1))], ["lang", "score"])
+            best, score, certainty = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
+        return pa.StructArray.from_arrays(
+            [pa.array(best, pa.string()), pa.array(np.clip(score, 0, 1)), pa.array(np.clip(certainty, 0, 1))], ["lang", "score", "certainty"])
 
-    run = F.arrow_udf(predict, "lang string, score double")
+    run = F.arrow_udf(predict, "lang string, score double, certainty double")
 
     def column(text: Column) -> Column:
         lettered = text.cast("string").rlike(r"\p{L}")
-        nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+        nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("certainty"))
         return F.when(lettered, run(F.coalesce(text.cast("string"), F.lit("")))).otherwise(nothing)
 
     return column
 
 
+def least_certainty(held_out: DataFrame, predict: object, languages: int) -> float:
+    """The certainty below which a text resembles no learned language.
+
+    It lies a third of the way from pure chance to the least sure of the
+    ``held_out`` texts, which are in a learned language but weren't learned
+    from.  They may be few, so others can be less sure, short ones above all.
+    """
+    least = held_out.agg(F.min(predict(F.col("text")).getField("certainty"))).first()[0]
+    chance = 1 / languages
+    return chance + ((1.0 if least is None else least) - chance) / 3
+
+
 def known_language(docs: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
     """``docs`` without those whose language can't be told.
 
     Those are blank texts, bare numbers, and texts that resemble no learned
-    language enough, such as most in another one.  Without any label nothing
-    can be learned, and all documents stay.
+    language enough, such as most in another one.  What is enough is set in
+    each run on a twentieth of the labelled texts, which training doesn't see.
+    A text in several learned languages stays.  Without any label nothing can
+    be learned, and all documents stay.
     """
     ship_package(docs.sparkSession)
-    network = fit(docs, text, label)
+    known = docs.select(F.col(text).cast("string").alias("text"), F.col(label).alias("label")).where("label IS NOT NULL")
+    held_out = F.pmod(F.xxhash64("text", F.lit("held out")), F.lit(HELD_OUT_ONE_IN)) == 0
+    network = fit(known.where(~held_out), "text", "label")
     if not network.languages:
         return docs
-    found = predictor(network)(F.col(text))
-    return docs.where(found.getField("score") >= LEAST_SCORE)
+    predict = predictor(network)
+    bound = least_certainty(known.where(held_out & F.col("text").rlike(r"\p{L}")), predict, len(network.languages))
+    return docs.where(predict(F.col(text)).getField("certainty") >= bound)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

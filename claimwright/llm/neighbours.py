@@ -118,10 +118,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
     """(query_id, rank, id, score): the ``k`` vectors with the highest inner product with each query.
 
     Both inputs are (id, v) with whole-number components and no NULLs.  A query
-    never finds its own id, and equal scores go to the smaller id.
+    never finds its own id, and equal scores go to the smaller id.  Of rows that
+    share an id, the one with the smallest vector counts.
     """
     spark = vectors.sparkSession
     ship_package(spark)
+    vectors, queries = (rows.groupBy("id").agg(F.min("v").alias("v")) for rows in (vectors, queries))
     width = vectors.agg(F.max(F.size("v"))).first()[0] or 1
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
     centres = np.zeros((max(1, len(sample)), width))

@@ -34,6 +34,8 @@ GROUP_ROWS = 50_000
 # How a byte-level BPE text is split before merging, as published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 1
+# The vocabulary's one special token, which isn't among the ranks; where a text holds it, it is one id.
+SPECIAL = {"<|endoftext|>": 50256}
 
 PIECE = "id long, start long, length long, doc_tokens long, ids binary"
 
@@ -54,12 +56,12 @@ def token_pieces(docs: DataFrame, key: str, text: str, ranks_file: str, window:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not encoders:
-            encoders.append(tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=read_ranks(ranks_file), special_tokens={}))
+            encoders.append(tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=read_ranks(ranks_file), special_tokens=SPECIAL))
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(first, 500), []
                 for doc, words in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encoders[0].encode_ordinary(words or ""), END_ID], "<u4")
+                    ids = np.array([*encoders[0].encode(words or "", allowed_special="all"), END_ID], "<u4")
                     rows += [(doc, a, min(window, len(ids) - a), len(ids), ids[a : a + window].tobytes())
                              for a in range(0, len(ids), window)]
                 yield pa.RecordBatch.from_arrays(

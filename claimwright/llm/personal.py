@@ -30,7 +30,7 @@ KINDS = ("email", "ip", "card", "phone")
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
@@ -202,8 +202,10 @@ def redact(text: Column, spans: dict[str, Column]) -> Column:
 def redacted_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; NULL texts stay NULL and other columns as they are."""
     patterns = fit(docs.select(candidates(F.col(text)).alias("found")))
-    found = docs.withColumn("_found", candidates(F.col(text)))
-    return found.withColumn(text, redact(F.col(text), accepted_spans(F.col("_found"), patterns))).drop("_found")
+    # The input's columns stay together in one, so none can clash with the candidates.
+    found = docs.select(F.struct("*").alias("row"), candidates(F.col(text)).alias("found"))
+    clean = redact(F.col("row")[text], accepted_spans(F.col("found"), patterns))
+    return found.select(*[clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def listed(spans: dict[str, Column]) -> Column:

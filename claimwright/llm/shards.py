@@ -73,17 +73,18 @@ def deal(rows: DataFrame, keys: list[str], shards: int, slack: float = 0.0, node
     ``slack`` is how far a shard may exceed the mean, as a fraction.  Columns
     named like an output are replaced.
     """
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
     at = F.xxhash64(*keys)
-    placed = rows.drop("shard", "slot").withColumn("_cell", F.pmod(at, F.lit(cells)).cast("int"))
-    counts = {r["_cell"]: r["count"] for r in placed.groupBy("_cell").count().collect()}
+    # A row's columns stay together in one, so none can clash with those used here.
+    placed = rows.select(F.struct(*kept).alias("row"), at.alias("at"), F.struct(*keys).alias("keys"), F.pmod(at, F.lit(cells)).cast("int").alias("own_cell"))
+    counts = {r["own_cell"]: r["count"] for r in placed.groupBy("own_cell").count().collect()}
     pieces = small_table(rows.sparkSession, plan(counts, shards, nodes, cells, slack),
                          "cell int, first long, last long, shard int, slot long")
-    inside = Window.partitionBy("_cell").orderBy(at, *keys)
-    ranked = placed.withColumn("_rank", F.row_number().over(inside) - 1)
-    fits = (F.col("_cell") == F.col("cell")) & (F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("last"))
+    inside = Window.partitionBy("own_cell").orderBy("at", "keys")
+    ranked = placed.withColumn("rank", F.row_number().over(inside) - 1)
+    fits = (F.col("own_cell") == F.col("cell")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last"))
     # At most one row per cell and shard: the plan's size doesn't depend on the data.
-    return ranked.join(F.broadcast(pieces), fits).withColumn("slot", F.col("slot") + F.col("_rank") - F.col("first")) \
-        .drop("_cell", "_rank", "cell", "first", "last")
+    return ranked.join(F.broadcast(pieces), fits).select("row.*", "shard", (F.col("slot") + F.col("rank") - F.col("first")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

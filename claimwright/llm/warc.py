@@ -157,12 +157,14 @@ def with_revisits(pages: DataFrame, key: str, payload: str, least_bytes: int = 1
     """
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     digest = F.when((F.octet_length(body) >= least_bytes) & F.col(key).isNotNull(), F.sha2(body, 256))
-    digests = pages.select(F.col(key), digest.alias("_digest")).where("_digest IS NOT NULL")
-    kept = digests.groupBy("_digest").agg(F.max(key).alias("refers_to"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    # Only rows that repeat a payload are joined back, by their key; the payloads stay where they are.
-    repeats = digests.join(kept, "_digest").where(F.col(key) < F.col("refers_to")).select(
-        F.col(key).alias("_key"), "refers_to").distinct()
-    return pages.drop("refers_to").join(repeats, F.col(key) == F.col("_key"), "left").drop("_key")
+    # A page's columns stay together in one, so none can clash with those used here.
+    kept = [c for c in pages.columns if c != "refers_to"]
+    rows = pages.select(F.struct(*kept).alias("row"), F.col(key).alias("page"), digest.alias("digest"))
+    digests = rows.select("page", "digest").where("digest IS NOT NULL")
+    largest = digests.groupBy("digest").agg(F.max("page").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Only what repeats a payload is joined back, by key and payload, as a key may stand for several payloads.
+    repeats = digests.join(largest, "digest").where("page < refers_to").select("page", "digest", "refers_to").distinct()
+    return rows.join(repeats, ["page", "digest"], "left").select("row.*", "refers_to")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

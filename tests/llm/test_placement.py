@@ -35,6 +35,9 @@ def test_shards_are_even_and_growth_moves_few_rows(spark):
     odd = spark.createDataFrame([(None,), (None,), (3,), (3,), (4,)], "key long")
     assert sorted(r["slot"] for r in deal(odd, ["key"], 2).collect()) == [0, 0, 1, 1, 2]
     assert deal(odd.limit(0), ["key"], 2).collect() == []
+    # Columns named like the operator's own are kept as they are.
+    named = odd.select("key", *[F.lit(7).alias(c) for c in ("cell", "first", "last", "at", "rank", "row")])
+    assert {tuple(r)[1:7] for r in deal(named, ["key", "cell"], 2).collect()} == {(7,) * 6}
 
 
 def test_fill_comes_closest_to_the_room():
@@ -59,11 +62,10 @@ def test_fill_comes_closest_to_the_room():
 
 
 def test_packed_ids_are_those_of_the_tokenizer(spark):
-    texts = ["Hello  world\n\n", None, "", "x" * 9000, "naïve 😀 it's 12345 <|endoftext|>  \t z", "word " * 5000, "same", "same"]
+    texts = ["Hello  world\n\n", None, "", "x" * 9000, "naïve 😀 it's 12345 <|endoftext|>  \t z", "<|endoftext|><|endoftext|>\n<|endoftext", "a <|endoftext|>", "word " * 5000, "same", "same"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("length", F.lit("x"))
     rows = packed_documents(docs, ranks_path()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     windows = collections.defaultdict(list)
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r["id"] == i), key=lambda r: r["start"])
@@ -112,6 +114,13 @@ def test_archives_keep_payloads_and_name_repeats(spark, tmp_path):
         assert r["payload"] == (None if page == 1 else data)
 
 
+def test_a_page_id_with_several_payloads_keeps_them_all(spark):
+    one, other = "x" * 2000, "y" * 2000
+    pages = spark.createDataFrame([(1, one, 0), (2, one, 0), (1, other, 0), (1, one, 0)], "page long, html string, digest int")
+    got = sorted((r["page"], r["html"][0], r["refers_to"]) for r in with_revisits(pages, "page", "html").collect())
+    assert got == [(1, "x", 2), (1, "x", 2), (1, "y", None), (2, "x", None)]
+
+
 def test_damaged_archives_are_refused():
     whole = record("urn:1", "u", "2024-02-01T00:00:00Z", b"payload", None)
     assert [r["payload"] for r in read_records(io.BytesIO(whole * 3))] == [b"payload"] * 3
@@ -131,6 +140,9 @@ def test_nearest_vectors_match_all_products(spark):
         scores = x @ x[q]
         best = [i for i in np.lexsort((np.arange(600), -scores)) if i != q][:10]
         assert [got[q, k + 1] for k in range(10)] == [(i, scores[i]) for i in best]
+    repeated = vectors.unionByName(vectors.where("id < 100"))
+    again = top_products(repeated, repeated.where("id % 50 = 0"), pivots=5).collect()
+    assert {((r["query_id"], r["rank"]), (r["id"], r["score"])) for r in again} == set(got.items()) and len(again) == len(got)
     few = top_products(vectors.limit(3), vectors.limit(3)).collect()
     assert len(few) == 6
     assert top_products(vectors.limit(0), vectors.limit(0)).collect() == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -47,6 +48,17 @@ def test_only_texts_like_a_learned_language_stay(spark):
     assert known_language(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 320
 
 
+def test_clean_texts_stay_with_few_or_many_languages(spark):
+    rng = random.Random(9)
+    syllables = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "er", "ol")]
+    vocabularies = [["".join(rng.choice(syllables) for _ in range(rng.randrange(1, 4))) for _ in range(60)] for _ in range(10)]
+    for count in (2, 10):
+        clean = [(_text(rng, vocabularies[i % count], rng.randrange(8, 200)), f"l{i % count}") for i in range(80 * count)]
+        mixed = [(_text(rng, vocabularies[0], 80) + " " + _text(rng, vocabularies[1], 80), None) for _ in range(20)]
+        docs = spark.createDataFrame(clean + mixed, "text string, lang string")
+        assert known_language(docs).count() == len(clean) + 20
+
+
 def test_shared_passages_are_found_in_every_document(spark):
     rng = random.Random(2)
     fresh = lambda n: " ".join(f"u{rng.randrange(10**9)}" for _ in range(n))
@@ -98,13 +110,22 @@ def test_items_with_few_edits_are_found(spark):
     texts = [f"é {item} end", f"start {edited}", changed, None, "", item[:50], f"{item} {item}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("item_id", F.lit(0))
     items = spark.createDataFrame([(7, item), (8, None), (9, "end"), (None, item)], "item_id long, text string")
-    found = sorted(tuple(r) for r in contaminated(docs.drop("item_id"), items).collect())
+    found = sorted(tuple(r) for r in contaminated(docs.drop("item_id"), items.where("text != 'end'")).collect())
     assert found == [(0, 7, 2, 2 + len(item), 0), (1, 7, 6, 5 + len(item), 1), (6, 7, 0, len(item), 0),
                      (6, 7, len(item) + 1, 2 * len(item) + 1, 0)]
-    assert sorted(r["doc_id"] for r in clean_documents(docs, items).collect()) == [2, 3, 4, 5]
+    assert sorted(r["doc_id"] for r in clean_documents(docs, items.where("text != 'end'")).collect()) == [2, 3, 4, 5]
     assert contaminated(docs.drop("item_id"), items.limit(0)).collect() == []
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["Who wrote\nFaust? Nobody.", "who wrote faust", "Whoever: who wrote Faust?!", "awho wrote faust?", "who wrotes faust?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " Who wrote Faust? "), (2, "faust"), (3, " "), (4, "ever")], "item_id long, text string")
+    found = sorted(tuple(r) for r in contaminated(docs, items).collect())
+    assert [f for f in found if f[1] == 1] == [(0, 1, 0, 16, 0), (2, 1, 9, 25, 0)]
+    assert {f[0] for f in found if f[1] == 2} == {0, 1, 2, 3, 4} and not any(f[1] > 2 for f in found)
+
+
 # Made-up personal data and near misses.
 PERSONAL = [
     "mail a.b@c.de, x@y or q_@r.s.t@u.v", "at 1.2.3.4.5.6.7.8 and 300.1.1.1, 001.002.003.004.", "4111 1111 1111 1111 or 4111-1111-1111-1112",
@@ -133,11 +154,22 @@ def test_strict_personal_data_matches_plain_patterns(spark):
         assert sum(s["valid"] for s in row["found"]["card"]) == (row["doc_id"] == 2)
 
 
+def test_many_numbers_in_one_text_are_quick(spark):
+    text = " ;".join(str(i) for i in range(10, 40_010))
+    docs = spark.createDataFrame([(f"{text}; 4111 1111 1111 1111",)], "text string")
+    docs.select(candidates(F.lit("warm 12")).alias("found")).collect()
+    start = time.monotonic()
+    found = docs.select(candidates(F.col("text")).alias("found")).first()["found"]
+    assert [s["start"] for s in found["card"]] == [len(text) + 2] and time.monotonic() - start < 5
+
+
 def test_redaction_replaces_spans_and_keeps_the_rest(spark):
     docs = spark.createDataFrame([(t, 1) for t in PERSONAL], "text string, found int")
     got = [r["text"] for r in redacted_documents(docs).collect()]
     assert got[0].startswith("mail [EMAIL], x@y or [EMAIL]") and got[3].startswith("é😀 [PHONE] ") and got[4:6] == [None, ""]
     assert redacted_documents(docs.limit(0)).collect() == []
+    named = docs.select("text", F.lit(1).alias("_found"), F.lit(2).alias("row"))
+    assert [tuple(r)[1:] for r in redacted_documents(named).collect()] == [(1, 2)] * len(PERSONAL)
     spans = accepted_spans(candidates(F.col("text")), [])
     assert docs.select(redact(F.col("text"), spans)).first()[0].startswith("mail [EMAIL]")
 
