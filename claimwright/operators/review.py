@@ -8,7 +8,7 @@ greater ``decision_id``, whatever order the rows arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright import rules as R
@@ -22,13 +22,31 @@ BLANK_ADJUSTER = "blank_adjuster"
 BLANK_REMARKS = "blank_remarks"
 
 
-def _decided_ids(trimmed: DataFrame) -> DataFrame:
-    return trimmed.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
+def with_trimmed_ids(decisions: DataFrame) -> DataFrame:
+    """Submissions with white space around claim and adjuster ids removed."""
+    return decisions.withColumn("claim_id", strip_ws(F.col("claim_id"))).withColumn("adjuster_id", strip_ws(F.col("adjuster_id")))
+
+
+def form_issue() -> Column:
+    """What is wrong with a submission by itself, whatever is known of its claim; NULL if nothing is."""
+    return (
+        F.when(~F.coalesce(F.col("decision").isin(*R.DECISIONS), F.lit(False)), F.lit(INVALID_DECISION))
+        .when(is_blank(F.col("adjuster_id")), F.lit(BLANK_ADJUSTER))
+        .when(is_blank(F.col("remarks")), F.lit(BLANK_REMARKS))
+    )
+
+
+def agrees(action: Column, decision: Column) -> Column:
+    """Whether ``decision`` is part of the recommended ``action``, both lower-cased with '_' as a space."""
+    return F.contains(decision_words(F.coalesce(action, F.lit(""))), decision_words(decision))
 
 
-def known_claim_ids(claims: DataFrame) -> DataFrame:
-    """The distinct non-NULL claim ids, as a lookup table for validation."""
-    return claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
+def overrode(agrees_with_ai: Column, requested: Column) -> Column:
+    return F.when(~agrees_with_ai & F.coalesce(requested, F.lit(False)), F.lit("Yes")).otherwise(F.lit("No"))
+
+
+def _decided_ids(trimmed: DataFrame) -> DataFrame:
+    return trimmed.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
 
 
 def current_actions(score_log: DataFrame) -> DataFrame:
@@ -38,38 +56,22 @@ def current_actions(score_log: DataFrame) -> DataFrame:
     ).select("claim_id", "ai_recommended_action", "ai_triage_category")
 
 
-def validate_decisions(decisions: DataFrame, claims: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
+def validate_decisions(decisions: DataFrame, claims: DataFrame) -> DataFrame:
     """All submissions with trimmed ids and their first reject reason (or NULL).
 
-    For a batch of submissions, only claim ids that some submission names are
-    looked up: the claims' id column is semi-joined with the decided ids
-    (broadcast by adaptive execution when they turn out small), so the ids of
-    all other claims are never shuffled.  A stream of submissions is matched
-    against all claim ids; ``known_ids`` (from :func:`known_claim_ids`) lets a
-    stream join a stored lookup instead of recomputing it per micro-batch.
+    Only claim ids that some submission names are looked up: the claims' id
+    column is semi-joined with the decided ids (broadcast by adaptive execution
+    when they turn out small), so the ids of all other claims are never
+    shuffled.
     """
-    trimmed = decisions.withColumn("claim_id", strip_ws(F.col("claim_id"))).withColumn(
-        "adjuster_id", strip_ws(F.col("adjuster_id"))
-    )
-    if known_ids is not None:
-        ids = known_ids
-    else:
-        ids = claims.select("claim_id").where(F.col("claim_id").isNotNull())
-        if not trimmed.isStreaming:
-            ids = ids.join(_decided_ids(trimmed), "claim_id", "left_semi")
-        ids = ids.distinct()
-    known = ids.withColumn("_known", F.lit(True))
-    joined = left_join_on_claim(trimmed, known)
-    reason = (
-        F.when(F.col("_known").isNull(), F.lit(UNKNOWN_CLAIM))
-        .when(~F.coalesce(F.col("decision").isin(*R.DECISIONS), F.lit(False)), F.lit(INVALID_DECISION))
-        .when(is_blank(F.col("adjuster_id")), F.lit(BLANK_ADJUSTER))
-        .when(is_blank(F.col("remarks")), F.lit(BLANK_REMARKS))
-    )
+    trimmed = with_trimmed_ids(decisions)
+    ids = claims.select("claim_id").join(_decided_ids(trimmed), "claim_id", "left_semi").distinct()
+    joined = left_join_on_claim(trimmed, ids.withColumn("_known", F.lit(True)))
+    reason = F.when(F.col("_known").isNull(), F.lit(UNKNOWN_CLAIM)).otherwise(form_issue())
     return joined.withColumn("reject_reason", reason).drop("_known")
 
 
-def with_agreement(validated: DataFrame, score_log: DataFrame, actions: DataFrame | None = None) -> DataFrame:
+def with_agreement(validated: DataFrame, score_log: DataFrame) -> DataFrame:
     """Add the claim's current tier and action, agreement and override outcome.
 
     A decision agrees with the AI when, lower-cased with '_' read as a space, it
@@ -80,22 +82,12 @@ def with_agreement(validated: DataFrame, score_log: DataFrame, actions: DataFram
     The override is recorded as 'Yes' only when the decision disagrees and an
     override was requested; its reason is kept only then.
     """
-    if actions is not None:
-        current = actions
-    else:
-        # Only decided claims need their current score (for a batch of decisions).
-        decided_log = score_log if validated.isStreaming else score_log.join(
-            _decided_ids(validated), "claim_id", "left_semi"
-        )
-        current = current_actions(decided_log)
+    # Only decided claims need their current score.
+    current = current_actions(score_log.join(_decided_ids(validated), "claim_id", "left_semi"))
     joined = left_join_on_claim(validated, current)
     valid = F.col("reject_reason").isNull()
-    action = F.coalesce(F.col("ai_recommended_action"), F.lit(""))
-    agrees = F.contains(decision_words(action), decision_words(F.col("decision")))
-    overrode = F.when(~F.col("agrees_with_ai") & F.coalesce(F.col("override_requested"), F.lit(False)),
-                      F.lit("Yes")).otherwise(F.lit("No"))
-    out = joined.withColumn("agrees_with_ai", F.when(valid, agrees)).withColumn(
-        "overrode_ai", F.when(valid, overrode)
+    out = joined.withColumn("agrees_with_ai", F.when(valid, agrees(F.col("ai_recommended_action"), F.col("decision")))).withColumn(
+        "overrode_ai", F.when(valid, overrode(F.col("agrees_with_ai"), F.col("override_requested")))
     )
     return out.withColumn(
         "resolved_override_reason",
@@ -104,10 +96,9 @@ def with_agreement(validated: DataFrame, score_log: DataFrame, actions: DataFram
     )
 
 
-def reviewed_decisions(decisions: DataFrame, claims: DataFrame, score_log: DataFrame,
-                       known_ids: DataFrame | None = None, actions: DataFrame | None = None) -> DataFrame:
+def reviewed_decisions(decisions: DataFrame, claims: DataFrame, score_log: DataFrame) -> DataFrame:
     """Every submission, validated and compared with the AI (one row each)."""
-    return with_agreement(validate_decisions(decisions, claims, known_ids), score_log, actions)
+    return with_agreement(validate_decisions(decisions, claims), score_log)
 
 
 def decision_agreement(reviewed: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.operators import inference as I
-from claimwright.operators import review
 from claimwright.sources import storage
 from claimwright.sources.tables import read_table, table_path
 from claimwright.streaming import decisions as SD
 from claimwright.streaming import intake as SI
+from claimwright.streaming import progress as SP
 from claimwright.streaming import scoring as SS
 
 
@@ -47,14 +47,13 @@ def score_claims_stream(spark: SparkSession, data_dir: str, run_dir: str | None
 
 def stream_adjuster_decisions(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or storage.new_run_dir(spark, "decision_stream")
-    claims = read_table(spark, data_dir, "claims")
-    score_log = read_table(spark, data_dir, "score_log")
-    # Stored once per start, so claims and scores added since the last one count; every
-    # micro-batch joins the stored tables instead of re-aggregating claims and scores.
-    lookups = storage.new_run_dir(spark, "decision_lookups")
-    storage.write_parquet(review.known_claim_ids(claims), f"{lookups}/known_ids")
-    storage.write_parquet(review.current_actions(score_log), f"{lookups}/actions")
-    SD.run_decision_stream(spark, stream_source(data_dir, "adjuster_decisions"), claims, score_log, f"{run}/winners",
-                           f"{run}/checkpoint", known_ids=spark.read.parquet(f"{lookups}/known_ids"),
-                           actions=spark.read.parquet(f"{lookups}/actions"))
-    return SD.applied_decisions(spark, f"{run}/winners")
+    SD.run_decision_stream(spark, stream_source(data_dir, "adjuster_decisions"), f"{run}/winners", f"{run}/checkpoint")
+    return SD.applied_decisions(spark, f"{run}/winners", read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "score_log"))
+
+
+def stream_claims_to_decision(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Landed claims with score and decision, from three streams that may run ahead of each other."""
+    run = run_dir or storage.new_run_dir(spark, "claim_progress")
+    sources = [stream_source(data_dir, table) for table in ("claim_uploads", "model_replies", "adjuster_decisions")]
+    SP.run_progress_stream(spark, *sources, run)
+    return SP.claim_outcomes(SP.read_progress(spark, run))

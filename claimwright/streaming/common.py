@@ -28,14 +28,14 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, file_glob:
     return reader.parquet(path)
 
 
-def drop_repeated_lines(lines: DataFrame) -> DataFrame:
-    """Keep the first arrival of each landed line across micro-batches.
+def distinct_lines(landed: DataFrame) -> DataFrame:
+    """What a stream wrote for landed lines, each line once.
 
-    A file can land, or be loaded again, at any time, so the keys of all lines
-    seen are kept and no line is ever too late.  They are a path and a number
-    each, and live in the state store, which should be RocksDB.
+    A file can land again at any time, and its lines are then verbatim copies.
+    The streams write them again, and they are dropped here, where the lines
+    are read.  So no state has to remember every line that ever landed.
     """
-    return lines.dropDuplicates(["upload_file", "line_number"])
+    return landed.dropDuplicates(["upload_file", "line_number"])
 
 
 def run_to_file_sink(df: DataFrame, out_dir: str, checkpoint: str, name: str | None = None,
@@ -51,6 +51,17 @@ def run_to_file_sink(df: DataFrame, out_dir: str, checkpoint: str, name: str | N
     return query
 
 
+def run_to_directories(df: DataFrame, out_dir: str, checkpoint: str, mode: str = "append", outputs: dict | None = None,
+                       available_now: bool = True):
+    """Write each micro-batch of a stream to a committed folder and, with availableNow, wait for it."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(batch_directory_writer(out_dir, outputs))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def batch_directory_writer(out_dir: str, outputs: dict | None = None):
     """A ``foreachBatch`` function writing each micro-batch to its own committed folder.
 

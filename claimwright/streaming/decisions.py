@@ -1,12 +1,11 @@
 """Applying adjusters' decisions continuously as they arrive.
 
-Submissions stream in; each is validated against the claims and compared with
-the claim's current recommended action (both static tables), and valid ones
-feed a streaming aggregation that keeps, per claim, the decision with the
-greatest (submitted_at, decision_id).  That maximum is order-independent, so
-out-of-order arrivals give the same winner.  Updated winners of each
-micro-batch are written to committed folders; the current table keeps the
-maximum per claim over them.
+Submissions stream in, and a streaming aggregation keeps, per claim, the
+well-formed one with the greatest (submitted_at, decision_id).  That maximum is
+order-independent, so out-of-order arrivals give the same winner.  Whether the
+claim is known, and what its recommended action is, are looked up when the
+decisions are read.  So a decision that arrives before its claim is held back
+until the claim is there, and no lookup can be out of date.
 """
 
 from __future__ import annotations
@@ -18,45 +17,31 @@ from claimwright.operators import review
 from claimwright.schema import DECISIONS_SCHEMA
 from claimwright.streaming import common as C
 
+SUBMISSION = "submitted_at", "decision_id", "adjuster_id", "decision", "remarks", "override_requested", "override_reason"
 WINNER_SCHEMA = (
-    "claim_id string, _w struct<submitted_at: timestamp_ntz, decision_id: bigint, _d: struct<"
-    "adjuster_id: string, adjuster_final_decision: string, adjuster_remarks: string, "
-    "adjuster_overrode_ai: string, adjuster_override_reason: string, adjuster_reviewed_at: timestamp_ntz, "
-    "decision_id: bigint>>"
+    "claim_id string, winner struct<submitted_at: timestamp_ntz, decision_id: bigint, adjuster_id: string, decision: string, "
+    "remarks: string, override_requested: boolean, override_reason: string>"
 )
 
 
-def winners(decisions: DataFrame, claims: DataFrame, score_log: DataFrame,
-            known_ids: DataFrame | None = None, actions: DataFrame | None = None) -> DataFrame:
-    """Per claim, the winning valid decision so far (a streaming aggregation).
+def well_formed(decisions: DataFrame) -> DataFrame:
+    """(claim_id, winner): submissions that name a claim and have nothing wrong with them."""
+    rows = review.with_trimmed_ids(decisions).where(F.col("claim_id").isNotNull() & review.form_issue().isNull())
+    return rows.select("claim_id", F.struct(*SUBMISSION).alias("winner"))
 
-    ``known_ids`` and ``actions`` are stored lookups (claim ids and current
-    actions); without them they are derived from the claims and the score
-    log on every micro-batch.
-    """
-    reviewed = review.reviewed_decisions(decisions, claims, score_log, known_ids, actions)
-    payload = review.final_decision_payload(reviewed.where(F.col("reject_reason").isNull()))
-    return payload.groupBy("claim_id").agg(F.max(F.struct("submitted_at", "decision_id", "_d")).alias("_w"))
 
+def winners(rows: DataFrame) -> DataFrame:
+    """The winning submission so far of each claim, known or not."""
+    return rows.groupBy("claim_id").agg(F.max("winner").alias("winner"))
 
-def run_decision_stream(spark: SparkSession, source: str, claims: DataFrame, score_log: DataFrame,
-                        out_dir: str, checkpoint: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                        known_ids: DataFrame | None = None, actions: DataFrame | None = None):
+
+def run_decision_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None, available_now: bool = True):
     stream = C.read_stream(spark, source, DECISIONS_SCHEMA, file_glob, max_files_per_trigger)
-    writer = (
-        winners(stream, claims, score_log, known_ids, actions).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint).foreachBatch(C.batch_directory_writer(out_dir))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
-def applied_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current applied decision per claim from the committed micro-batches."""
-    updates = C.read_batch_directories(spark, out_dir, WINNER_SCHEMA)
-    best = updates.groupBy("claim_id").agg(F.max("_w").alias("_w"))
-    return best.select("claim_id", *[F.col(f"_w._d.{c}").alias(c) for c in review.APPLIED_COLUMNS[1:]])
+    return C.run_to_directories(winners(well_formed(stream)), out_dir, checkpoint, "update", available_now=available_now)
+
+
+def applied_decisions(spark: SparkSession, out_dir: str, claims: DataFrame, score_log: DataFrame) -> DataFrame:
+    """The applied decision of each known claim, from the committed micro-batches."""
+    best = winners(C.read_batch_directories(spark, out_dir, WINNER_SCHEMA)).select("claim_id", "winner.*")
+    return review.apply_adjuster_decisions(review.reviewed_decisions(best, claims, score_log))

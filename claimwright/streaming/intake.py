@@ -1,8 +1,8 @@
 """Streaming intake monitor: landed lines per day, accepted and rejected.
 
-The stream de-duplicates landed lines across micro-batches, converts each line
-and appends one record per line to an intake log (Spark's file sink, exactly
-once).  Daily counts are an aggregation over that log.
+The stream converts each landed line and appends a record of it to an intake log
+(Spark's file sink, exactly once).  Daily counts are an aggregation over that
+log, in which a line that landed again counts once.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from claimwright.streaming import common as C
 
 
 def intake_log(lines: DataFrame) -> DataFrame:
-    """One record per distinct landed line: day, outcome and converted amount."""
+    """One record per landed line: day, outcome and converted amount."""
     values, reason = converted_columns()
-    return C.drop_repeated_lines(lines).select(
+    return lines.select(
         "upload_file", "line_number", "landed_at",
         C.landing_day().alias("landing_day"),
         reason.isNull().alias("accepted"),
@@ -35,8 +35,8 @@ def run_intake_stream(spark: SparkSession, source: str, log_dir: str, checkpoint
 
 
 def daily_counts(log: DataFrame) -> DataFrame:
-    """Landed lines, accepted, rejected and accepted amount per landing day."""
-    return log.groupBy("landing_day").agg(
+    """Distinct landed lines, accepted, rejected and accepted amount per landing day."""
+    return C.distinct_lines(log).groupBy("landing_day").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if(F.col("accepted")).cast("bigint").alias("accepted"),
         F.count_if(~F.col("accepted")).cast("bigint").alias("rejected"),

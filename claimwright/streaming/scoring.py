@@ -1,11 +1,11 @@
 """Scoring newly landed claim lines as a stream.
 
-Each micro-batch de-duplicates landed lines, converts them, quarantines the
-failing ones and scores the accepted ones from each claim's first recorded
-reply, joined from a static attempt table.  Lines without a usable reply are
-written unscored, for a later retry.  Each micro-batch writes both outputs
-(scored lines and quarantine) into one committed folder, and the query
-resumes from its checkpoint.
+Each micro-batch converts landed lines, quarantines the failing ones and scores
+the accepted ones from each claim's first recorded reply, joined from a static
+attempt table.  Lines without a usable reply are written unscored; to have
+claims wait for their reply instead, see :mod:`claimwright.streaming.progress`.
+Each micro-batch writes both outputs (scored lines and quarantine) into one
+committed folder, and the query resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from claimwright.streaming import common as C
 
 def converted_stream(lines: DataFrame) -> DataFrame:
     values, reason = converted_columns()
-    return C.drop_repeated_lines(lines).select(
+    return lines.select(
         "upload_file", "line_number", "landed_at", F.col("claim_id").alias("raw_claim_id"),
         reason.alias("reason"), *[values[c].alias(c) for c in CLAIM_INPUT_COLUMNS],
     )
@@ -65,20 +65,13 @@ def run_scoring_stream(spark: SparkSession, source: str, attempts: DataFrame, ou
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """One streaming query: each micro-batch writes its scored lines and quarantine."""
     converted = converted_stream(C.read_stream(spark, source, UPLOAD_SCHEMA, file_glob, max_files_per_trigger))
-    writer = C.batch_directory_writer(
-        out_dir, {"scored": lambda b: score_lines(b, attempts), "quarantine": quarantine}
-    )
-    stream = converted.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(writer)
-    stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="30 seconds")
-    query = stream.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    outputs = {"scored": lambda b: score_lines(b, attempts), "quarantine": quarantine}
+    return C.run_to_directories(converted, out_dir, checkpoint, outputs=outputs, available_now=available_now)
 
 
 def scored_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return C.read_batch_directories(spark, out_dir, SCORED_SCHEMA, "scored")
+    return C.distinct_lines(C.read_batch_directories(spark, out_dir, SCORED_SCHEMA, "scored"))
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return C.read_batch_directories(spark, out_dir, QUARANTINE_SCHEMA, "quarantine")
+    return C.distinct_lines(C.read_batch_directories(spark, out_dir, QUARANTINE_SCHEMA, "quarantine"))

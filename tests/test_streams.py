@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -14,6 +15,7 @@ from claimwright.operators import review
 from claimwright.operators import uploads as U
 from claimwright.plans import streams
 from claimwright.sources.tables import read_table
+from claimwright.streaming import common as C
 from claimwright.streaming import decisions as SD
 from claimwright.streaming import intake as SI
 from claimwright.streaming import scoring as SS
@@ -37,7 +39,7 @@ def uploads(spark):
 def _batch_daily(uploads):
     lines = U.convert_lines(U.distinct_lines(uploads))
     return SI.daily_counts(lines.select(
-        F.to_date("landed_at").alias("landing_day"), F.col("reason").isNull().alias("accepted"),
+        "upload_file", "line_number", F.to_date("landed_at").alias("landing_day"), F.col("reason").isNull().alias("accepted"),
         "total_claim_amount_usd"))
 
 
@@ -66,8 +68,8 @@ def test_decision_stream_equals_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(decisions, landing, 5, ["decision_id"])
     out, cp = str(tmp_path / "winners"), str(tmp_path / "cp")
-    SD.run_decision_stream(spark, landing + "/*", claims, score_log, out, cp, max_files_per_trigger=2)
-    got = sorted(SD.applied_decisions(spark, out).collect(), key=repr)
+    SD.run_decision_stream(spark, landing + "/*", out, cp, max_files_per_trigger=2)
+    got = sorted(SD.applied_decisions(spark, out, claims, score_log).collect(), key=repr)
     want = sorted(review.apply_adjuster_decisions(review.reviewed_decisions(decisions, claims, score_log))
                   .collect(), key=repr)
     assert got == want
@@ -113,29 +115,66 @@ def test_scoring_and_decision_streams_resume(spark, uploads, tmp_path):
     winners, dcp = str(tmp_path / "winners"), str(tmp_path / "dcp")
     for p in dparts[:2]:
         shutil.copytree(p, os.path.join(dland, os.path.basename(p)))
-    SD.run_decision_stream(spark, dland + "/*", claims, score_log, winners, dcp, max_files_per_trigger=1)
+    SD.run_decision_stream(spark, dland + "/*", winners, dcp, max_files_per_trigger=1)
     for p in dparts[2:]:
         shutil.copytree(p, os.path.join(dland, os.path.basename(p)))
-    SD.run_decision_stream(spark, dland + "/*", claims, score_log, winners, dcp, max_files_per_trigger=1)
+    SD.run_decision_stream(spark, dland + "/*", winners, dcp, max_files_per_trigger=1)
     want = review.apply_adjuster_decisions(review.reviewed_decisions(decisions, claims, score_log))
-    assert sorted(SD.applied_decisions(spark, winners).collect(), key=repr) == sorted(want.collect(), key=repr)
+    assert sorted(SD.applied_decisions(spark, winners, claims, score_log).collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
-def test_decision_stream_with_stored_lookups(spark, tmp_path):
-    folder = data_dir("odd")
-    decisions = read_table(spark, folder, "adjuster_decisions")
-    claims = read_table(spark, folder, "claims")
-    score_log = read_table(spark, folder, "score_log")
-    landing = str(tmp_path / "landing")
-    _land(decisions, landing, 3, ["decision_id"])
-    review.known_claim_ids(claims).write.parquet(str(tmp_path / "ids"))
-    review.current_actions(score_log).write.parquet(str(tmp_path / "actions"))
+def test_decisions_wait_for_their_claim(spark, tmp_path):
+    folder, landing = data_dir("odd"), str(tmp_path / "landing")
+    decisions, claims, score_log = (read_table(spark, folder, t) for t in ("adjuster_decisions", "claims", "score_log"))
+    _land(decisions, landing, 2, ["decision_id"])
     out, cp = str(tmp_path / "winners"), str(tmp_path / "cp")
-    SD.run_decision_stream(spark, landing + "/*", claims, score_log, out, cp, max_files_per_trigger=1,
-                           known_ids=spark.read.parquet(str(tmp_path / "ids")),
-                           actions=spark.read.parquet(str(tmp_path / "actions")))
-    want = review.apply_adjuster_decisions(review.reviewed_decisions(decisions, claims, score_log))
-    assert sorted(SD.applied_decisions(spark, out).collect(), key=repr) == sorted(want.collect(), key=repr)
+    SD.run_decision_stream(spark, landing + "/*", out, cp, max_files_per_trigger=1)
+    early = claims.where(F.xxhash64("claim_id") % 2 == 0)
+    for known in (early, claims):
+        want = review.apply_adjuster_decisions(review.reviewed_decisions(decisions, known, score_log))
+        assert sorted(SD.applied_decisions(spark, out, known, score_log).collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def _outcomes(uploads, replies, decisions):
+    """Claims with score and decision from the batch operators."""
+    landed = U.upsert_claims(U.conform_claims(U.accepted_lines(U.converted_distinct_lines(uploads)).limit(0)),
+                             U.accepted_lines(U.converted_distinct_lines(uploads)), ["upload_file", "line_number"]).where("claim_id IS NOT NULL")
+    attempts = I.first_attempts(I.parse_model_replies(replies).where("reject_reason IS NULL"))
+    log = I.scored_outcomes(I.score_with_attempts(landed, attempts, dt.datetime(2024, 2, 1))).withColumn("batch_id", F.lit(1))
+    applied = review.apply_adjuster_decisions(review.reviewed_decisions(decisions, landed, log))
+    score = log.select("claim_id", F.lit(True).alias("scored"), "ai_fraud_score", "ai_triage_category", F.col("processing_status").alias("routed"))
+    return landed.join(score, "claim_id", "left").join(applied, "claim_id", "left").select(
+        "claim_id", "upload_file", "line_number", F.coalesce("scored", F.lit(False)).alias("scored"), "ai_fraud_score", "ai_triage_category",
+        F.when(F.col("scored"), F.col("routed")).otherwise(F.col("processing_status")).alias("processing_status"),
+        "decision_id", "adjuster_id", "adjuster_final_decision", "adjuster_overrode_ai")
+
+
+def test_claims_reach_their_decision_in_any_order(spark, tmp_path):
+    tables = {t: read_table(spark, data_dir("odd"), t) for t in ("claim_uploads", "model_replies", "adjuster_decisions")}
+    # Few decisions name an uploaded claim here, so some are made up for those.
+    ids = tables["claim_uploads"].select("claim_id").where("claim_id LIKE 'CLM-%'").distinct().orderBy("claim_id").limit(60)
+    made = tables["adjuster_decisions"].drop("claim_id").orderBy("decision_id").limit(90).withColumn("n", F.row_number().over(Window.orderBy("decision_id")) % 60)
+    made = made.join(ids.withColumn("n", F.row_number().over(Window.orderBy("claim_id")) % 60), "n").withColumn("decision_id", F.col("decision_id") + 10**9)
+    tables["adjuster_decisions"] = tables["adjuster_decisions"].unionByName(made.drop("n"))
+    half = {t: F.xxhash64("claim_id", F.lit(t)) % 2 == 0 for t in tables}
+    folder, run, seen = str(tmp_path / "tables"), str(tmp_path / "run"), []
+    # Replies and decisions of the second run are partly for claims of the first one, and the other way round.
+    for part in (lambda c: F.coalesce(c, F.lit(True)), lambda c: ~c):
+        for table, rows in tables.items():
+            rows.where(part(half[table])).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        got = streams.stream_claims_to_decision(spark, folder, run)
+        want = _outcomes(*(read_table(spark, folder, t) for t in tables))
+        seen.append(sorted(got.collect(), key=repr))
+        assert seen[-1] == sorted(want.collect(), key=repr)
+    scored_later = {r["claim_id"] for r in seen[0] if not r["scored"]} & {r["claim_id"] for r in seen[1] if r["scored"]}
+    assert scored_later and sum(r["decision_id"] is not None for r in seen[1]) > 20
+    # The same lines landing again change nothing.
+    tables["claim_uploads"].limit(50).write.mode("append").parquet(f"{folder}/claim_uploads.parquet")
+    assert sorted(streams.stream_claims_to_decision(spark, folder, run).collect(), key=repr) == seen[1]
+    bad = U.rejected_lines(U.converted_distinct_lines(tables["claim_uploads"]))
+    assert C.distinct_lines(spark.read.parquet(f"{run}/rejected_lines")).count() == bad.count() > 0
+    reasons = {r[0] for r in spark.read.parquet(f"{run}/rejected_decisions").select("reason").distinct().collect()}
+    assert {review.INVALID_DECISION, review.BLANK_REMARKS} <= reasons
 
 
 def test_streams_keep_late_lines_and_read_folder_tables(spark, uploads, tmp_path):
