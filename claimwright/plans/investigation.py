@@ -56,7 +56,7 @@ def learn_fraud_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = spark.read.parquet(f"{run}/scored")
     labelled = features.where("label IS NOT NULL")
     if labelled.select("label").distinct().count() == 2:
-        learning.fit_fraud_model(labelled).save(f"{run}/model")
+        learning.fit_model(labelled).save(f"{run}/model")
         areas = {c: learning.area_under_roc(scored, c) for c in ["fraud_probability", "rules_score"]}
         storage.touch(spark, f"{run}/area_under_roc.json", json.dumps(areas))
     storage.commit(spark, run)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimwright.operators import consistency as C
 from claimwright.operators import inference as I
+from claimwright.operators import learning
 from claimwright.plans import live
 from claimwright.sources.tables import read_table
 from tests.conftest import data_dir
@@ -29,7 +30,7 @@ def test_flags_agree_with_replies_better_than_simple_rules(spark):
     assert row["learned"] > row["never"] and row["learned"] > row["keyword"]
 
 
-def test_missing_texts_and_rare_types_are_not_flagged(spark):
+def test_rare_types_are_judged_and_missing_texts_are_not(spark):
     # Claims made up for the test.
     rows = [(f"T{i}", "Theft", None, None, "My car was stolen overnight.", None) for i in range(150)]
     rows += [(f"P{i}", "Parked", None, None, "A van scraped my parked car.", None) for i in range(150)]
@@ -38,10 +39,34 @@ def test_missing_texts_and_rare_types_are_not_flagged(spark):
     texts = C.claim_texts(spark.createDataFrame(rows, COLUMNS))
     flags = {r.claim_id: r.narrative_inconsistent for r in C.contradicts_type(C.described_types(texts)).collect()}
     assert len(flags) == len(rows)
-    assert [k for k, flag in flags.items() if flag] == ["wrong"]
+    assert {k for k, flag in flags.items() if flag} == {"wrong", "rare"}
     assert C.described_types(texts.limit(0)).count() == 0
 
 
+def test_narrative_check_is_learned_from_verdicts(spark):
+    got = live.learn_narrative_check(spark, data_dir("sf0.1")).toPandas()
+    assert got.claim_id.is_unique and got.probability.between(0, 1).all() and got.flagged.notna().all()
+    known = got[got.verdict.notna()]
+    said = known.verdict.astype(bool)
+    ranks = known.probability.rank()
+    area = (ranks[said].sum() - said.sum() * (said.sum() + 1) / 2) / (said.sum() * (~said).sum())
+    assert len(known) > 5000 and area > 0.6 and abs(known.probability.mean() - said.mean()) < 0.03
+    assert said[known.flagged].mean() > 0.5 and known.flagged[said].mean() > 0.2
+    assert got[got.flagged].probability.min() > got[~got.flagged].probability.max()
+
+
+def test_own_verdict_does_not_count(spark):
+    rows = [(f"c{i}", i % 3 == 0, 0.9 if i % 3 else 0.1, 0.1 if i % 3 else 0.9) for i in range(300)] + [("x", None, None, None)]
+    described = spark.createDataFrame([(r[0], r[2], r[3]) for r in rows], "claim_id string, own double, other double")
+    def scores(changed):
+        verdicts = spark.createDataFrame([(r[0], r[1] != (r[0] == changed)) for r in rows if r[1] is not None], "claim_id string, verdict boolean")
+        features = learning.narrative_features(described, verdicts)
+        return {r["claim_id"]: r["p"] for r in learning.held_out_probabilities(features, learning.LEANS, "p").collect()}
+    before, after = scores(None), scores("c7")
+    assert len(before) == 301 and abs(before["c7"] - after["c7"]) < 1e-6 and before["c3"] > 0.5 > before["c7"]
+    assert any(abs(before[c] - after[c]) > 1e-6 for c in before)
+
+
 def test_notes_have_three_or_four_sentences(spark):
     # Claims made up for the test.
     rows = [("a", "Theft", "Total Loss", 1234.5, "It was gone. I called.", "Filed at noon. Closed."),
