@@ -12,17 +12,20 @@ the suffixes are told apart by every window of the least length that chose
 them.  Equal windows are sorted by document, and neighbours are paired.  A
 passage that a million documents share gives a million pairs and not their
 square, and every shared window is in some pair.  Each pair is extended word by
-word in both directions.
+word in both directions, as far as the windows that led to it reach.
+
+Of each shared window the document with the smallest id keeps its copy.  What
+the others may lose is worked out window by window, so that cutting all copies
+at once never loses a window altogether.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.llm.stages import documents
@@ -138,15 +141,11 @@ def window_pairs(found: DataFrame) -> DataFrame:
     # Equal windows of one document stay in one partition.
     order = ["near", "window", "id"]
     pairs = stored(found.repartitionByRange(n, *order).sortWithinPartitions(*order).mapInArrow(pair, f"{PAIR}, window long"), "window-pairs")
-    ends = defaultdict(list)
-    for r in pairs.where("window IS NOT NULL").collect():
-        ends[r["window"]].append((r["id"], r["place"]))
-    across = []
-    for places in ends.values():
-        first, last = min(places), max(places)
-        if first[0] != last[0]:
-            across += [(*p, *(first if p[0] != first[0] else last)) for p in places]
-    return pairs.where("window IS NULL").select(names[:4]).unionByName(spark.createDataFrame(across, PAIR))
+    ends, at = pairs.where("window IS NOT NULL"), F.struct("id", "place")
+    outer = ends.groupBy("window").agg(F.min(at).alias("low"), F.max(at).alias("high")).where("low.id != high.id")
+    other = F.when(F.col("id") != F.col("low.id"), F.col("low")).otherwise(F.col("high"))
+    across = ends.join(outer, "window").select("id", "place", other["id"].alias("other"), other["place"].alias("other_place"))
+    return pairs.where("window IS NULL").select(names[:4]).unionByName(across)
 
 
 def suffix_pairs(docs: DataFrame, key: str, text: str, least_words: int) -> DataFrame:
@@ -160,49 +159,93 @@ def suffix_pairs(docs: DataFrame, key: str, text: str, least_words: int) -> Data
     return twice.unionByName(window_pairs(stored(windows(texts, crowded, least_words), "windows")))
 
 
-def extend(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], least_words: int) -> list[tuple[int, int, int]]:
-    """Matches (start in a, start in b, words) around places where both have the same words."""
-    found, reach = [], {}
-    for i, j in sorted(seeds):
-        if reach.get(i - j, -1) > i:
-            continue
-        n = min(len(a) - i, len(b) - j)
-        differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
-        right = int(differ[0]) if len(differ) else n
-        n = min(i, j)
-        differ = np.flatnonzero(a[i - n : i] != b[j - n : j])
-        left = n - int(differ[-1]) - 1 if len(differ) else n
-        reach[i - j] = i + right
-        if left + right >= least_words:
-            found.append((i - left, j - left, left + right))
-    return found
-
-
-def matches(docs: DataFrame, key: str, text: str, pairs: DataFrame, least_words: int) -> DataFrame:
-    """(id, start, end, words, other): extended matches, one row for each side."""
+def joined_runs(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of whole numbers, with those that overlap or touch made one."""
+    order = np.argsort(first, kind="stable")
+    first, reach = first[order], np.maximum.accumulate(last[order])
+    new = np.flatnonzero(np.append(True, first[1:] > reach[:-1] + 1)) if len(first) else np.zeros(0, np.int64)
+    return first[new], reach[np.append(new[1:], len(first))[: len(new)] - 1]
+
+
+def extend(a: np.ndarray, b: np.ndarray, seeds: np.ndarray, least_words: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For both texts, runs (first, last) of the starts of windows that the other text has too.
+
+    ``seeds`` are places in both texts with the same words.  A window that
+    chose a place begins less than a run of groups before it, so nothing
+    further away is compared.  That keeps the work in proportion to the seeds,
+    also where a text repeats itself over and over.
+    """
+    left, right = least_words - GROUP_WORDS, least_words
+    # Borders that equal nothing in the other text.
+    a, b = (np.concatenate([np.full(left, edge, np.uint64), text, np.full(right, edge, np.uint64)]) for edge, text in ((1, a), (2, b)))
+    around, found = np.arange(-left, right), []
+    for start in range(0, len(seeds), 8192):
+        part = seeds[start : start + 8192]
+        same = a[part[:, :1] + around + left] == b[part[:, 1:] + around + left]
+        before = np.argmin(np.column_stack([same[:, :left][:, ::-1], np.zeros(len(part), bool)]), axis=1)
+        after = np.argmin(np.column_stack([same[:, left:], np.zeros(len(part), bool)]), axis=1)
+        use = before + after >= least_words
+        found.append(np.column_stack([part[use] - before[use, None], (before + after - least_words)[use]]))
+    runs = np.concatenate([np.zeros((0, 3), np.int64), *found])
+    return [joined_runs(runs[:, side], runs[:, side] + runs[:, 2]) for side in (0, 1)]
+
+
+def matches(docs: DataFrame, pairs: DataFrame, least_words: int) -> DataFrame:
+    """(id, first, last, other): runs of the starts of windows that ``other`` has too, for both sides of each pair."""
     ordered = F.col("id") < F.col("other")
     seeds = pairs.select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"),
         F.struct(F.when(ordered, F.col("place")).otherwise(F.col("other_place")).alias("i"),
                  F.when(ordered, F.col("other_place")).otherwise(F.col("place")).alias("j")).alias("seed")
     ).groupBy("a", "b").agg(F.collect_set("seed").alias("seeds"))
-    texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).cast("string").alias("_text")).where("_text IS NOT NULL")
-    both = seeds.join(texts.withColumnsRenamed({"_id": "a", "_text": "text_a"}), "a").join(
-        texts.withColumnsRenamed({"_id": "b", "_text": "text_b"}), "b").select("a", "b", "seeds", "text_a", "text_b")
+    both = seeds.join(docs.toDF("a", "text_a"), "a").join(docs.toDF("b", "text_b"), "b").select("a", "b", "seeds", "text_a", "text_b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(4)]
             for a, b, seeds, text_a, text_b in zip(*(batch.column(i) for i in range(5))):
-                sides = [placed_words(text_a), placed_words(text_b)]
-                pairs = [(s["i"], s["j"]) for s in seeds.as_py()]
-                for i, j, n in extend(sides[0][0], sides[1][0], pairs, least_words):
-                    for own, other, at, (_, start, end) in ((a, b, i, sides[0]), (b, a, j, sides[1])):
-                        rows.append((own.as_py(), int(start[at]), int(end[at + n - 1]), n, other.as_py()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["id", "start", "end", "words", "other"])
+                places = np.column_stack([seeds.values.field(side).to_numpy() for side in "ij"]).astype(np.int64)
+                runs = extend(placed_words(text_a)[0], placed_words(text_b)[0], places, least_words)
+                for own, other, (first, last) in ((a, b, runs[0]), (b, a, runs[1])):
+                    for column, values in zip(columns, (np.full(len(first), own.as_py()), first, last, np.full(len(first), other.as_py()))):
+                        column.append(values)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in columns], ["id", "first", "last", "other"])
+
+    return both.mapInArrow(compare, "id long, first long, last long, other long")
+
+
+def covered(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in a run."""
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, first, 1)
+    np.add.at(change, last + 1, -1)
+    return np.cumsum(change[:-1]) > 0
 
-    return both.mapInArrow(compare, "id long, start long, `end` long, words long, other long")
+
+def stretches(own: int, first: np.ndarray, last: np.ndarray, other: np.ndarray, size: int, least_words: int) -> list[tuple[int, int, int]]:
+    """(first word, last word, first_id) for the shared parts of a text of ``size`` words.
+
+    Words in a shared window that no smaller id has are kept, with the text's
+    own id as ``first_id``.  The rest of what smaller ids have too may be cut.
+    """
+    earlier = other < own
+    older, newer = covered(first[earlier], last[earlier], size), covered(first[~earlier], last[~earlier], size)
+
+    def words_of(windows: np.ndarray, length: int = least_words) -> np.ndarray:
+        starts = np.flatnonzero(windows)
+        return covered(starts, starts + length - 1, size)
+
+    kept = words_of(newer & ~older)
+    state = np.where(kept, 2, words_of(older).astype(int))
+    # Two passages side by side, without a window across their border, stay apart.
+    apart = np.append(True, ~words_of(newer | older, least_words - 1))
+    edges = np.flatnonzero((np.diff(state, prepend=0, append=0) != 0) | apart)
+    out = []
+    for a, b in zip(edges, edges[1:]):
+        if state[a]:
+            meets = earlier & (first < b) & (last + least_words > a)
+            out.append((int(a), int(b) - 1, own if state[a] == 2 else int(other[meets].min())))
+    return out
 
 
 def placed_words(text: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -214,22 +257,34 @@ def placed_words(text: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """(id, start, end, first_id): passages of ``least_words`` or more that occur in another document too.
-
-    Offsets count code points.  Overlapping passages of a document are one, and
-    ``first_id`` is the smallest id among the document and those it was
-    compared with there, so rows whose ``first_id`` is another document's are
-    the ones to cut.  A passage that only repeats within its own document is
-    not reported.  Rows without an id or text are left out.
+    """(id, start, end, first_id): what lies in a run of ``least_words`` words that another document has too.
+
+    Offsets count code points, and rows of a document don't overlap.  Rows
+    whose ``first_id`` is another document's are the ones to cut: that document
+    has a smaller id and, like all windows of ``least_words`` words that
+    documents share, the cut ones remain whole in some document.  Rows with the
+    document's own id are to be kept.  A passage that only repeats within its
+    own document is not reported.  Rows without an id or text are left out, and
+    of rows that share an id only one counts.
     """
     ship_package(docs.sparkSession)
-    found = matches(docs, key, text, suffix_pairs(docs, key, text, least_words), least_words)
-    order = Window.partitionBy("id").orderBy("start", "end")
-    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = found.withColumn("new", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
-    numbered = apart.withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy("id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.least(F.min("other"), F.col("id")).alias("first_id")).drop("passage")
+    texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    found = matches(texts, suffix_pairs(texts, "id", "text", least_words), least_words)
+    # A window is paired with one document before and one after it, so a text bounds its number of runs.
+    runs = found.groupBy("id").agg(F.collect_list(F.struct("first", "last", "other")).alias("runs"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for own, runs, words_ in zip(*(batch.column(i) for i in range(3))):
+                _, start, end = placed_words(words_)
+                first, last, other = (runs.values.field(name).to_numpy() for name in ("first", "last", "other"))
+                rows += [(own.as_py(), int(start[a]), int(end[b]), first_id)
+                         for a, b, first_id in stretches(own.as_py(), first, last, other, len(start), least_words)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["id", "start", "end", "first_id"])
+
+    return runs.join(texts, "id").select("id", "runs", "text").mapInArrow(cut, "id long, start long, `end` long, first_id long")
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

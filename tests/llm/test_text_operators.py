@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import random
 import re
 import time
@@ -90,6 +91,54 @@ def test_passages_around_a_frequent_line_are_found(spark):
     assert found == [(0, 132, 0)] + [(i, 52, i - i % 2) for i in range(1, 120)] + [(120, 132, 0)] * 2
 
 
+def _windows(words_, size):
+    return {tuple(words_[i : i + size]) for i in range(len(words_) - size + 1)}
+
+
+def test_every_shared_window_outlives_the_cut(spark):
+    rng = random.Random(11)
+    size, texts = 25, []
+    passages = [[f"p{rng.randrange(10**9)}" for _ in range(rng.randrange(25, 60))] for _ in range(12)]
+    passages += [a[-rng.randrange(10, 25) :] + b[: rng.randrange(15, 30)] for a, b in zip(passages, passages[1:])]
+    for _ in range(60):
+        words_ = []
+        for _ in range(rng.randrange(4)):
+            words_ += [f"u{rng.randrange(10**9)}" for _ in range(rng.randrange(12))] + rng.choice(passages)
+        texts.append(words_)
+    texts += [texts[5] + texts[9], ["again"] * 90, ["again"] * 70, [], passages[0] * 3]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = repeated_passages(docs, least_words=size).collect()
+    held = [_windows(t, size) for t in texts]
+    left, marked = [], collections.defaultdict(set)
+    for i, words_ in enumerate(texts):
+        cut, at = set(), {}
+        for n, word in enumerate(words_):
+            at[sum(len(w) + 1 for w in words_[:n])] = n
+        for r in (r for r in rows if r["id"] == i):
+            inside = [n for start, n in at.items() if r["start"] <= start < r["end"]]
+            assert not marked[i] & set(inside)
+            marked[i] |= set(inside)
+            assert r["first_id"] <= i
+            cut |= set(inside) if r["first_id"] < i else set()
+        shared = {n + k for n in range(len(words_) - size + 1) for k in range(size)
+                  if any(tuple(words_[n : n + size]) in other for j, other in enumerate(held) if j != i)}
+        assert marked[i] == shared
+        parts = [[]]
+        for n, word in enumerate(words_):
+            parts = parts + [[]] if n in cut else [*parts[:-1], parts[-1] + [word]]
+        left.append(set().union(*(_windows(p, size) for p in parts)))
+    everywhere = [w for i, own in enumerate(held) for w in own if any(w in other for j, other in enumerate(held) if j != i)]
+    assert everywhere and set(everywhere) <= set().union(*left)
+    assert sum(r["first_id"] < r["id"] for r in rows) > 40
+
+
+def test_texts_of_one_repeated_word_are_quick(spark):
+    docs = spark.createDataFrame([(i, "word " * 300_000) for i in range(2)], "doc_id long, text string")
+    start = time.monotonic()
+    assert sorted(tuple(r) for r in repeated_passages(docs).collect()) == [(0, 0, 1_499_999, 0), (1, 0, 1_499_999, 0)]
+    assert time.monotonic() - start < 60
+
+
 def test_edit_distance_matches_a_table():
     rng = random.Random(3)
     for _ in range(200):
