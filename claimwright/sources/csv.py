@@ -13,10 +13,11 @@ keeps record order, so the record number within the file is well defined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.schema import ADJUSTER_COLUMNS, AI_COLUMNS, CLAIM_INPUT_COLUMNS
+from claimwright.sources.storage import stored
 
 
 def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -49,10 +50,12 @@ def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("_modified"),
         F.monotonically_increasing_id().alias("_order"),
     )
-    in_file = Window.partitionBy("_path").orderBy("_order")
-    numbered = records.withColumns({
-        "_header": F.first("_fields").over(in_file), "line_number": F.row_number().over(in_file).cast("int"),
-    }).where("line_number > 1")
+    # Stored, so that a record's number doesn't depend on how files are dealt to tasks the next time.
+    records = stored(records, "landed-csv")
+    # One task reads a file from start to end, so its records are numbered without gaps.
+    heads = records.groupBy("_path").agg(F.min("_order").alias("_first"), F.min_by("_fields", "_order").alias("_header"))
+    numbered = records.join(heads, "_path").withColumn(
+        "line_number", (F.col("_order") - F.col("_first") + 1).cast("int")).where("line_number > 1")
 
     def field(name: str) -> Column:
         place = F.array_position("_header", name)
