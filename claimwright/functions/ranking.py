@@ -109,24 +109,31 @@ def number_within(df: DataFrame, key: str, order: list[str], name: str) -> DataF
     return numbered.withColumn(name, (F.col("_place") + F.col("_shift")).cast("int")).drop(_PART, "_place", "_shift")
 
 
-def last_before(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
-    """Add the last non-NULL ``value`` up to each row, among the rows of its ``key`` in ascending ``order``.
-
-    Rows are range-partitioned on key and order, so a key with very many rows
-    spans several ranges.  What a range starts with comes from a summary with
-    one row per key and range.  The ranged rows are checkpointed so both see
-    the same ranges.
+def carried_forward(df: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
+    """Add the last non-NULL value of each column of ``values``, among the rows of a ``key`` in ascending ``order``.
+
+    ``<value>_now`` includes the row itself, ``<value>_before`` doesn't.  Rows
+    are range-partitioned on key and order, so a key with very many rows spans
+    several ranges.  What a range starts with comes from a summary with one row
+    per key and range.  The ranged rows are checkpointed so both see the same
+    ranges.
     """
     spark = df.sparkSession
     work_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, key, *order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
-    so_far = Window.partitionBy(_PART, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(_PART, key).orderBy(*order)
     earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    ends = ranged.groupBy(key, _PART).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_end"))
-    start = ends.select(key, _PART, F.last("_end", ignorenulls=True).over(earlier).alias("_start"))
-    found = ranged.withColumn("_inside", F.last(value, ignorenulls=True).over(so_far)).join(start, [key, _PART])
-    return found.withColumn(name, F.coalesce("_inside", "_start")).drop(_PART, "_inside", "_start")
+    ends = ranged.groupBy(key, _PART).agg(*[
+        F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(f"_end_{v}") for v in values])
+    starts = ends.select(key, _PART, *[F.last(f"_end_{v}", ignorenulls=True).over(earlier).alias(f"_start_{v}") for v in values])
+
+    def last(value: str, to: int) -> Column:
+        return F.last(value, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, to))
+
+    found = ranged.select("*", *[last(v, to).alias(f"{v}_{name}") for v in values for name, to in (("now", 0), ("before", -1))])
+    return found.join(starts, [key, _PART]).select(*df.columns, *[
+        F.coalesce(f"{v}_{name}", f"_start_{v}").alias(f"{v}_{name}") for v in values for name in ("now", "before")])
 
 
 def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

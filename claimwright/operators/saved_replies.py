@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions import documents as D
-from claimwright.functions.ranking import last_before
+from claimwright.functions.ranking import carried_forward
 from claimwright.operators.backlog import BATCH_COLUMNS
 
 # Columns of a scoring batch that no prompt mentions.
@@ -36,10 +36,10 @@ def answered_prompts(attempts: DataFrame, uploads: DataFrame, claims: DataFrame)
     asked = attempts.select("claim_id", F.col("requested_at").alias("at"), F.lit(1).alias("kind"), F.struct(*REPLY_FIELDS).alias("reply"))
     # At the same moment, uploads come before attempts.
     events = landed.unionByName(asked, allowMissingColumns=True)
-    timed = last_before(events, "claim_id", ["at", "kind", "upload_file", "line_number"], "landed_prompt", "prompt").where("kind = 1")
+    timed = carried_forward(events, "claim_id", ["at", "kind", "upload_file", "line_number"], ["landed_prompt"]).where("kind = 1")
     base = claims.where("claim_id IS NOT NULL").dropDuplicates().groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("rows"), F.any_value(prompt_digest()).alias("base_prompt")).where("rows = 1")
-    return timed.join(base, "claim_id", "left").select("claim_id", "reply.*", F.coalesce("prompt", "base_prompt").alias("prompt"))
+    return timed.join(base, "claim_id", "left").select("claim_id", "reply.*", F.coalesce("landed_prompt_now", "base_prompt").alias("prompt"))
 
 
 def saved_replies(answered: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.operators import investigation, learning, monitoring, review
+from claimwright.operators import history, investigation, learning, monitoring, review
 from claimwright.operators import inference as I
 from claimwright.operators import uploads as U
+from claimwright.operators.scores import merge_score_results
 from claimwright.sources import storage
 from claimwright.sources.tables import read_table
 
@@ -35,6 +36,36 @@ def claim_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.claim_audit_trail(landed, score_log, reviewed)
 
 
+def claim_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each claim has been in, with its period, to rebuild any past moment."""
+    claims, score_log = read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "score_log")
+    accepted = storage.stored(
+        U.accepted_lines(U.converted_distinct_lines(read_table(spark, data_dir, "claim_uploads"))).select("claim_id", *U.META), "accepted")
+    reviewed = review.validate_decisions(read_table(spark, data_dir, "adjuster_decisions"), claims)
+    return history.claim_state_history(claims, accepted, score_log, reviewed)
+
+
+def withdraw_prompt_version(spark: SparkSession, data_dir: str, prompt_version: str = "v3") -> DataFrame:
+    """Take back every score made with a faulty prompt version.
+
+    The run commits the claims table as it is without those scores
+    (``claims``), the scores themselves for audits (``withdrawn``), and the
+    decisions that were made while one of them was current
+    (``decisions_to_review``).  The score log stays as it was written.
+    """
+    run = storage.new_run_dir(spark, "withdraw_prompt_version")
+    claims, score_log = read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "score_log")
+    reviewed = review.validate_decisions(read_table(spark, data_dir, "adjuster_decisions"), claims)
+    faulty = F.coalesce(F.col("ai_prompt_version") == prompt_version, F.lit(False))
+    storage.write_parquet(score_log.where(faulty), f"{run}/withdrawn")
+    storage.write_parquet(history.relying_decisions(reviewed, score_log, prompt_version), f"{run}/decisions_to_review")
+    storage.write_parquet(merge_score_results(claims, score_log.where(~faulty)), f"{run}/claims")
+    result = history.withdrawn_scores(score_log, spark.read.parquet(f"{run}/decisions_to_review"), prompt_version)
+    storage.write_parquet(result, f"{run}/result")
+    storage.commit(spark, run)
+    return spark.read.parquet(f"{run}/result")
+
+
 def inference_usage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What scoring with the language model costs per day, model and prompt version."""
     parsed = I.parse_model_replies(read_table(spark, data_dir, "model_replies"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwright.functions import documents as D
-from claimwright.functions.ranking import last_before
+from claimwright.functions.ranking import carried_forward
 from claimwright.operators import backlog as B
 from claimwright.operators import inference as I
 from claimwright.operators import saved_replies as R
@@ -77,7 +77,8 @@ def test_only_new_prompts_are_sent(spark, tmp_path):
     assert run({"c1": "fail"}) == 23
 
 
-def test_last_value_before_each_row(spark):
+def test_last_value_up_to_and_before_each_row(spark):
     rows = [(k, at, at * 10 if at % 3 == 0 else None) for k in ("hot", "a", "b") for at in range(1, 400 if k == "hot" else 6)]
-    got = last_before(spark.createDataFrame(rows, "k string, at int, v int"), "k", ["at"], "v", "last").collect()
-    assert len(got) == len(rows) and all(r["last"] == (r["at"] // 3 * 30 or None) for r in got)
+    got = carried_forward(spark.createDataFrame(rows, "k string, at int, v int"), "k", ["at"], ["v"]).collect()
+    assert len(got) == len(rows)
+    assert all((r["v_now"], r["v_before"]) == (r["at"] // 3 * 30 or None, (r["at"] - 1) // 3 * 30 or None) for r in got)
