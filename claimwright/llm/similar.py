@@ -220,9 +220,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Two documents are linked when their sets of ``width``-word shingles overlap
     by at least ``percent`` of their union.  A text of fewer words is one
-    shingle.  A NULL or blank text has an empty set and is its own component,
-    and so is a row without an id.  Rows that repeat an id are one document
-    whose text is any of theirs.  Other columns are not read.
+    shingle.  A NULL or blank text has an empty set and is its own component.
+    A row without an id links to nothing, but gets the component of an equal
+    text that has one.  Rows that repeat an id are one document whose text is
+    any of theirs.  Other columns are not read.
     """
     ship_package(docs.sparkSession)
     sets = stored(set_starts(docs, key, text, width, percent), "shingle-sets")
