@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
 # splits skewed partitions at run time, timestamps are UTC wall-clock, and
-# streaming state (one winning decision per claim, the keys of landed lines)
-# lives in RocksDB, off the JVM heap, so it can outgrow memory.
+# streaming state (what counts so far for each claim) lives in RocksDB, off the
+# JVM heap, so it can outgrow memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
