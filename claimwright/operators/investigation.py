@@ -6,12 +6,13 @@ claims are as typed by whoever filed and play no part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright import rules as R
 from claimwright.functions.components import components
 from claimwright.functions.ranking import number_within
+from claimwright.operators.learning import single_rows
 from claimwright.operators.scores import current_scores
 from claimwright.sources.storage import stored
 
@@ -108,3 +109,60 @@ def claim_audit_trail(accepted: DataFrame, score_log: DataFrame, reviewed: DataF
     events = landed.unionByName(scored).unionByName(decided)
     numbered = number_within(events, "claim_id", ["at", "_kind", "_file", "_number"], "seq")
     return numbered.select("claim_id", "seq", "event", "at", "reference", "actor", "outcome", "detail")
+
+
+# Days before an incident in which other claims count as recent.
+RECENT_DAYS = 365
+
+
+def _recent(rows: DataFrame, key: str, sums: dict[str, Column]) -> DataFrame:
+    """Per ``key`` and day with an incident: the ``sums`` over its rows of the days before, and the last such day.
+
+    Rows are added up by day first, so a window holds one row per day and not
+    all claims of a fleet policy.
+    """
+    by_day = rows.where(F.col(key).isNotNull()).groupBy(key, "day").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    before = Window.partitionBy(key).orderBy("day")
+    return by_day.select(
+        key, "day", *[F.coalesce(F.sum(name).over(before.rangeBetween(-RECENT_DAYS, -1)), F.lit(0)).alias(f"recent_{name}") for name in sums],
+        F.lag("day").over(before).alias("last_day"))
+
+
+def _recent_policies(rows: DataFrame) -> DataFrame:
+    """Per claimant and day with an incident: how many policies had a claim on the days before.
+
+    A claim counts its policy from the next day on, until it is too long ago or
+    the policy has another claim that takes over.  Adding up these beginnings
+    and ends by day gives the number on any day.
+    """
+    held = rows.where("claimant_id IS NOT NULL AND policy_number IS NOT NULL").select("claimant_id", "policy_number", "day").distinct()
+    again = F.lead("day").over(Window.partitionBy("claimant_id", "policy_number").orderBy("day"))
+    spans = held.select("claimant_id", (F.col("day") + 1).alias("begin"), (F.least(F.col("day") + RECENT_DAYS, again) + 1).alias("end"))
+    steps = spans.select("claimant_id", F.inline(F.array(
+        F.struct(F.col("begin").alias("day"), F.lit(1).alias("step")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("step")))))
+    asked = rows.where("claimant_id IS NOT NULL").select("claimant_id", "day", F.lit(0).alias("step"), F.lit(True).alias("asked"))
+    by_day = steps.unionByName(asked, allowMissingColumns=True).groupBy("claimant_id", "day").agg(F.sum("step").alias("step"), F.max("asked").alias("asked"))
+    so_far = Window.partitionBy("claimant_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_day.withColumn("claimant_policies", F.sum("step").over(so_far)).where("asked").select("claimant_id", "day", "claimant_policies")
+
+
+def claim_history_features(claims: DataFrame, links: DataFrame) -> DataFrame:
+    """Per claim, what was on record about its policy and claimant on the days before its incident.
+
+    Claims whose rows differ, and those without a date, play no part.  Nothing
+    from the same day or later counts, so a model trained on these features
+    doesn't look ahead.  Without a policy or claimant its features are NULL.
+    """
+    known = links.where("claim_id IS NOT NULL AND claimant_id IS NOT NULL").groupBy("claim_id").agg(F.min("claimant_id").alias("claimant_id"))
+    single = single_rows(claims).where("incident_date IS NOT NULL")
+    rows = stored(single.join(known, "claim_id", "left").select(
+        "claim_id", "policy_number", "claimant_id", F.unix_date("incident_date").alias("day"),
+        F.coalesce("total_claim_amount_usd", F.lit(0.0)).alias("amount")), "claim-days")
+    policy = _recent(rows, "policy_number", {"claims": F.lit(1), "amount": F.col("amount")}).drop("last_day")
+    person = _recent(rows, "claimant_id", {"own_claims": F.lit(1)})
+    joined = rows.join(policy, ["policy_number", "day"], "left").join(person, ["claimant_id", "day"], "left").join(
+        _recent_policies(rows), ["claimant_id", "day"], "left")
+    return joined.select(
+        "claim_id", F.col("recent_claims").alias("policy_claims"), F.col("recent_amount").cast("double").alias("policy_amount_usd"),
+        F.col("recent_own_claims").alias("claimant_claims"), F.col("claimant_policies").cast("bigint").alias("claimant_policies"),
+        (F.col("day") - F.col("last_day")).cast("int").alias("days_since_last"))

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.operators import history, investigation, learning, monitoring, review
+from claimwright.operators import history, investigation, learning, monitoring, patterns, review
 from claimwright.operators import inference as I
 from claimwright.operators import uploads as U
 from claimwright.operators.scores import merge_score_results
@@ -36,6 +36,16 @@ def claim_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.claim_audit_trail(landed, score_log, reviewed)
 
 
+def claim_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was on record about each claim's policy and claimant before its incident, for training fraud models."""
+    return investigation.claim_history_features(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "claimant_links"))
+
+
+def discover_fraud_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of facts that go with fraud unusually often, as candidates for new scoring rules."""
+    return patterns.discover_fraud_patterns(read_table(spark, data_dir, "claims"))
+
+
 def claim_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state each claim has been in, with its period, to rebuild any past moment."""
     claims, score_log = read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "score_log")
