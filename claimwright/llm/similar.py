@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions.components import components
@@ -181,24 +181,39 @@ def tree_links(names: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], sto
 
 
 def linked_pairs(docs: DataFrame, key: str, text: str, width: int, groups: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links that connect every group's similar sets."""
-    sized = groups.groupBy("hub").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles"))
-    parts = F.greatest(F.ceil(F.col("members") / BLOCK_DOCUMENTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
-    placed = groups.join(sized.select("hub", parts.cast("int").alias("parts")), "hub").withColumn(
-        "part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    # Blocks (i, j) with i <= j; a document of part p belongs to those that have p on either side.
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    blocked = placed.withColumn("other", other).select(
-        "id", "hub", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    wanted = small_or_shuffled(stored(groups.select("id").distinct(), "similar-candidates"))
+    """(a, b): links that connect every group's similar sets.
+
+    In a large group everyone is first compared with the hub.  Those linked to
+    it are connected already and needn't be compared with each other, so only
+    the rest, the open ones, meet all others in blocks.
+    """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(sets_of, "id long, shingles array<long>")
+    def sets_of(ids: DataFrame) -> DataFrame:
+        wanted = small_or_shuffled(stored(ids.distinct(), "similar-candidates"))
+        return texts.join(wanted, "id", "left_semi").mapInArrow(hashed, "id long, shingles array<long>")
+
+    def parts(open_: Column) -> Column:
+        """How many blocks' worth of documents a group has, of those with the given flag."""
+        members, shingles = F.count_if(open_), F.coalesce(F.sum(F.when(open_, F.col("n"))), F.lit(0))
+        return F.greatest(F.ceil(members / BLOCK_DOCUMENTS), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+
+    large = groups.join(groups.groupBy("hub").agg(parts(F.lit(True)).alias("parts")).where("parts > 1").select("hub"), "hub")
+    near = stored(hub_links(large, sets_of(large.select("id").unionByName(large.select(F.col("hub").alias("id")))), percent), "hub-links")
+    flagged = groups.join(near.withColumn("linked", F.lit(True)), ["hub", "id"], "left").withColumn("open", F.col("linked").isNull())
+    sized = flagged.groupBy("hub").agg(parts(F.col("open")).alias("open_parts"), parts(~F.col("open")).alias("linked_parts"))
+    # Parts of open documents come first.  Blocks (i, j) with i <= j hold two parts, of which the first is open.
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("open"), F.col("open_parts")).otherwise(F.col("linked_parts"))).cast("int")
+    others = F.col("open_parts") + F.when(F.col("open"), F.col("linked_parts")).otherwise(0)
+    blocked = flagged.join(sized.where("open_parts > 0"), "hub").withColumns({
+        "part": own + F.when(F.col("open"), 0).otherwise(F.col("open_parts")), "other": F.explode(F.sequence(F.lit(0), others - 1))}).select(
+        "id", "hub", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    sets = sets_of(groups.select("id"))
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
@@ -211,7 +226,17 @@ def linked_pairs(docs: DataFrame, key: str, text: str, width: int, groups: DataF
                            np.flatnonzero(part == i), percent) if (part == i).any() and (part == j).any() else []
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
-    return blocked.join(sets, "id").groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
+    compared = blocked.join(sets, "id").groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
+    return compared.unionByName(near.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+
+
+def hub_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(hub, id): the members (hub, id) of large groups that are linked to their hub, or are it."""
+    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    both = members.select("hub", "id").join(hubs, "hub").join(sets, "id")
+    common = F.size(F.array_intersect("shingles", "hub_shingles"))
+    union = F.size("shingles") + F.size("hub_shingles") - common
+    return both.where(common * 100 >= union * percent).select("hub", "id")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,

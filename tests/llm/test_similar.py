@@ -7,6 +7,7 @@ import random
 import pytest
 
 from claimwright.functions.components import components
+from claimwright.llm import similar
 from claimwright.llm.similar import similar_documents
 
 
@@ -47,6 +48,26 @@ def test_components_match_all_pairs(spark, width, percent):
     assert got == _expected(rows, width, percent)
 
 
+def test_large_groups_link_as_small_ones_do(spark, monkeypatch):
+    """Groups cut into blocks: most documents are like the hub, some only like each other."""
+    monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", 6)
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(60)]
+    rows = []
+    for i in range(70):
+        words = template.copy()
+        # A third of the documents are further away from the template, in a few steps that link to one another.
+        for at in range(3 * (i % 9) if i % 3 == 0 else i % 2):
+            words[at * 2] = f"x{at}"
+        words[rng.randrange(40, 60)] = f"y{rng.randrange(4)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for width, percent in [(1, 80), (2, 85)]:
+        got = {r["id"]: (r["n"], r["component"]) for r in similar_documents(docs, width=width, percent=percent).collect()}
+        assert got == _expected(rows, width, percent)
+        assert 1 < len({c for _, c in got.values()}) < 70
+
+
 def test_no_documents_and_documents_without_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similar_documents(empty).collect() == []
