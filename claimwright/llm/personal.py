@@ -156,15 +156,15 @@ def fit(found: DataFrame, column: str = "found") -> list[str]:
     """The accepted vote patterns, learned from the candidates of all texts."""
     spans = F.flatten(F.array(*[F.col(f"{column}.{f}") for f in found.schema[column].dataType.names]))
     counted = found.select(F.explode(spans).alias("s")).groupBy("s.pattern").count().collect()
-    accepted = []
-    for kind in KINDS:
-        own = {(p.split(":")[1], int(p.split(":")[2])): n for p, n in counted if p.startswith(f"{kind}:")}
-        votes: dict[str, int] = {}
-        for (v, _), n in own.items():
-            votes[v] = votes.get(v, 0) + n
-        if own:
-            accepted += sorted(f"{kind}:{v}:{s}" for v, s in classify(own, estimate(votes)))
-    return accepted
+    own: dict[str, dict[tuple[str, int], int]] = {kind: {} for kind in KINDS}
+    votes: dict[str, int] = {}
+    for pattern, n in counted:
+        kind, v, size = pattern.split(":")
+        own[kind][v, int(size)] = n
+        votes[v] = votes.get(v, 0) + n
+    # Labelers judge alike for all kinds, so a kind without false candidates can't mislead about them.
+    belief = estimate(votes)
+    return [f"{kind}:{v}:{s}" for kind in KINDS if own[kind] for v, s in sorted(classify(own[kind], belief))]
 
 
 def accepted_spans(found: Column, patterns: list[str]) -> dict[str, Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimwright.llm.contamination import clean_documents, contaminated, nearest_end
 from claimwright.llm.language import fit, known_language, predictor
 from claimwright.llm.personal import KINDS, accepted_spans, candidates, classify, estimate, redact, redacted_documents
+from claimwright.llm.personal import fit as fit_labelers
 from claimwright.llm.repeats import repeated_passages
 from claimwright.llm.words import joined, words
 
@@ -229,3 +230,29 @@ def test_labelers_that_agree_are_trusted():
     assert belief["++++"] > 0.99 > 0.01 > belief["----"] and belief["-+++"] > 0.5 > belief["+---"]
     accepted = classify({(p, 1): n for p, n in counts.items()}, belief)
     assert ("++++", 1) in accepted and ("----", 1) not in accepted
+
+
+def test_labelers_find_loose_forms_that_strict_patterns_miss(spark):
+    # Made-up personal data in prose, and numbers of the same shape that are none.
+    rng = random.Random(3)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    local = lambda: f"{rng.choice('23456789')}{digits(2)}-{digits(3)}-{digits(4)}"
+    forms = [("mail", lambda: f"jo{digits(2)}@mail.example.com", True), ("call", lambda: f"+49 ({digits(3)}) {digits(3)}-{digits(4)}", True),
+             ("host", lambda: f"{rng.randrange(1, 255)}.{rng.randrange(255)}.3.4", True),
+             ("write to", lambda: f"ann{digits(2)} (at) mail{digits(1)} (dot) com", True), ("phone", lambda: f"0{digits(2)}-{local()[4:]}", True),
+             ("order", local, False), ("version", lambda: f"{rng.choice([300, 999])}.{digits(1)}.{digits(1)}.{digits(1)}", False)]
+    rows, spans = [], []
+    for i in range(560):
+        cue, form, real = forms[i % len(forms)]
+        before, value = f"{_text(rng, ENGLISH, 8)} {cue} ", form()
+        rows.append((i, f"{before}{value} {_text(rng, ENGLISH, 8)}"))
+        spans.append((len(before), len(before) + len(value), real))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("found", candidates(F.col("text")))
+    found = {}
+    for name, patterns in (("strict", []), ("all", fit_labelers(docs))):
+        kinds = accepted_spans(F.col("found"), patterns)
+        marked = docs.select("doc_id", F.flatten(F.array(*[F.transform(k, lambda x: x["start"]) for k in kinds.values()])).alias("starts"))
+        found[name] = {r["doc_id"] for r in marked.collect() if any(spans[r["doc_id"]][0] <= at < spans[r["doc_id"]][1] for at in r["starts"])}
+    real = {i for i, (_, _, is_real) in enumerate(spans) if is_real}
+    assert len(found["strict"] & real) == 240 and len(found["all"] & real) >= 390
+    assert len(found["all"] & real) / len(found["all"]) > 0.95
