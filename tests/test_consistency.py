@@ -10,6 +10,7 @@ from claimwright.operators import consistency as C
 from claimwright.operators import inference as I
 from claimwright.operators import learning
 from claimwright.plans import live
+from claimwright.sources.storage import stored
 from claimwright.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -79,3 +80,21 @@ def test_notes_have_three_or_four_sentences(spark):
     assert notes["b"].endswith("No amount is recorded. It was gone. I called.")
     assert notes["c"].endswith("USD 10.00. Filed.")
     assert {k: len(re.findall(r"\.(?= |$)", v)) for k, v in notes.items()} == {"a": 4, "b": 4, "c": 3, "d": 2}
+
+
+def test_texts_are_split_once_for_all_models(spark, monkeypatch):
+    # Claims made up for the test.
+    rows = [(f"T{i}", "Theft", None, None, "My car was stolen overnight.", None) for i in range(50)]
+    rows += [(f"P{i}", "Parked", None, None, "A van scraped my parked car.", None) for i in range(50)]
+    texts = stored(C.claim_texts(spark.createDataFrame(rows, COLUMNS)), "claim_texts")
+
+    def split_again():
+        raise AssertionError("the texts are split again")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(C, "term_stages", split_again)
+        assert C.described_types(texts).where("own > other").count() == 100
+        model = C.fit_type_model(texts)
+    # The stored model judges claims that come with their texts only.
+    later = C.with_term_stages(model).transform(texts.drop("features")).select("prediction").collect()
+    assert later == model.transform(texts).select("prediction").collect()
