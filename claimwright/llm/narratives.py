@@ -24,15 +24,14 @@ def narrative_groups(claims: DataFrame) -> DataFrame:
     Words are runs of letters and digits, whatever their case.  Two narratives
     are near copies when they share 80 % of the five-word phrases found in
     either; shorter narratives are left out, and so are rows without an id.  A
-    claim with several narratives links those of all of them.  Every distinct
-    narrative is compared once, however many claims repeat it.
+    claim with several narratives links those of all of them.  Equal narratives
+    are compared once, however many claims repeat them.
     """
     plain = F.trim(F.lower(F.regexp_replace("claim_narrative", r"[^\p{L}\p{Nd}]+", " ")))
     told = stored(claims.where("claim_id IS NOT NULL").select("claim_id", plain.alias("text")).where(
-        F.size(F.split("text", " ")) >= PHRASE_WORDS).distinct(), "narratives")
-    texts = stored(told.select("text").distinct().withColumn("text_id", F.monotonically_increasing_id()), "narrative-texts")
-    similar = similar_documents(texts, "text_id", "text", PHRASE_WORDS, 80).select(F.col("id").alias("text_id"), "component")
-    story = stored(told.join(texts, "text").join(similar, "text_id").select("claim_id", "component"), "narrative-claims")
+        F.size(F.split("text", " ")) >= PHRASE_WORDS).withColumn("text_id", F.monotonically_increasing_id()), "narratives")
+    similar = similar_documents(told, "text_id", "text", PHRASE_WORDS, 80, short=True).select(F.col("id").alias("text_id"), "component")
+    story = stored(told.select("text_id", "claim_id").join(similar, "text_id").select("claim_id", "component"), "narrative-claims")
     # Each story links its claims to the smallest of them.
     first = story.groupBy("component").agg(F.min("claim_id").alias("first"))
     links = story.join(first, "component").select(F.col("claim_id").alias("a"), F.col("first").alias("b"))

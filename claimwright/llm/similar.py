@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions.components import components
+from claimwright.llm.sketches import meeting_blocks, sketch, sketched_groups
 from claimwright.llm.stages import documents, small_or_shuffled
 from claimwright.llm.words import shingle_sets
 from claimwright.session import ship_package
@@ -70,26 +71,33 @@ def shingle_counts(docs: DataFrame, text: str, width: int) -> np.ndarray:
     return out
 
 
-def set_starts(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per document: set size, a digest of its set, and the start of the set in global order."""
+def set_starts(docs: DataFrame, key: str, text: str, width: int, percent: int, short: bool = False) -> DataFrame:
+    """Per document: set size, a digest of its set, and the start of the set in global order.
+
+    For ``short`` texts there is a sketch too, and the start is given as the blocks in which sets meet.
+    """
     counts = shingle_counts(docs, text, width)
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, heads = [], [], []
+            sizes, digests, heads, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column(1), width):
                 n = len(shingles)
-                length = n - -(-percent * n // 100) + int(_shared(n, percent)) if n else 0
+                length = n - -(-percent * n // 100) + (1 if short else int(_shared(n, percent))) if n else 0
                 order = np.lexsort((shingles, counts[_slots(shingles)]))[:length]
+                head = shingles[order]
                 sizes.append(n)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                heads.append(shingles[order].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(heads, pa.list_(pa.int64()))], ["id", "n", "digest", "head"])
+                if short:
+                    head = meeting_blocks(head, counts[_slots(head)], int.from_bytes(digests[-1][:4], "big"))
+                    sketches.append(sketch(shingles))
+                heads.append(head.view(np.int64))
+            columns = {"id": batch.column(0), "n": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()),
+                       "head": pa.array(heads, pa.list_(pa.int64()))}
+            yield pa.RecordBatch.from_pydict(columns | ({"sketch": pa.array(sketches, pa.binary())} if short else {}))
 
     chosen = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    return chosen.mapInArrow(starts, "id long, n long, digest binary, head array<long>")
+    return chosen.mapInArrow(starts, "id long, n long, digest binary, head array<long>" + (", sketch binary" if short else ""))
 
 
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -240,7 +248,7 @@ def hub_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
-                      percent: int = 80) -> DataFrame:
+                      percent: int = 80, short: bool = False) -> DataFrame:
     """Per document: ``id``, set size ``n`` and ``component``, the smallest id it is linked to by any path.
 
     Two documents are linked when their sets of ``width``-word shingles overlap
@@ -248,17 +256,20 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shingle.  A NULL or blank text has an empty set and is its own component.
     A row without an id links to nothing, but gets the component of an equal
     text that has one.  Rows that repeat an id are one document whose text is
-    any of theirs.  Other columns are not read.
+    any of theirs.  Other columns are not read.  The result is the same with
+    ``short``, which suits very many texts of up to about 400 words: sketches
+    rule out most pairs, so few sets are moved to be compared.
     """
     ship_package(docs.sparkSession)
-    sets = stored(set_starts(docs, key, text, width, percent), "shingle-sets")
+    sets = stored(set_starts(docs, key, text, width, percent, short), "shingle-sets")
     # Equal sets are one class, named after its smallest id.
-    classes = sets.where("n > 0 AND id IS NOT NULL").groupBy("digest").agg(
-        F.min(F.struct("id", "n", "head")).alias("first")).select("digest", "first.*")
-    groups = stored(candidate_groups(classes, percent), "similar-groups")
+    named = sets.where("n > 0 AND id IS NOT NULL").groupBy("digest")
+    classes = named.agg(
+        F.min(F.struct("id", *[c for c in sets.columns if c not in ("id", "digest")])).alias("first")).select("digest", "first.*")
+    groups = stored((sketched_groups if short else candidate_groups)(classes, percent), "similar-groups")
     links = stored(linked_pairs(docs, key, text, width, groups, percent), "similar-links")
     joined = components(links)
-    first = classes.select("digest", F.col("id").alias("first_id"))
+    first = named.agg(F.min("id").alias("first_id"))
     return (
         sets.select("id", "n", "digest").join(first, "digest", "left")
         .join(joined.withColumnRenamed("id", "first_id"), "first_id", "left")
