@@ -24,6 +24,8 @@ from claimwright.llm.words import blocks
 from claimwright.session import ship_package
 
 WINDOW = 256
+# Bytes of text that are cut into windows together.
+BLOCK_BYTES = 1 << 21
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 UNKNOWN = "und"
@@ -162,7 +164,7 @@ def predictor(network: Network) -> object:
     def probabilities(texts: pa.Array) -> np.ndarray:
         """Mean probability of each language by text, and in the last column the certainty."""
         total = np.zeros((len(texts), len(network.languages) + 1))
-        for first, data, offsets in blocks(texts):
+        for first, data, offsets in blocks(texts, BLOCK_BYTES):
             sizes = np.diff(offsets)
             counts = -(-sizes // WINDOW)
             owner = np.repeat(np.arange(len(sizes)), counts)

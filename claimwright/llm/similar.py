@@ -37,6 +37,8 @@ SLOT_BITS = 18
 # Most documents and shingles of one block of a large group.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
+# Shingles that a task gathers before it hands their sets on.
+SENT_SHINGLES = 250_000
 
 
 def _needed(a, b, percent: int):
@@ -188,6 +190,19 @@ def tree_links(names: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], sto
     return links
 
 
+def hashed_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """(id, shingles) for batches of (id, text), a few sets at a time: together they are larger than the texts."""
+    for batch in batches:
+        first, sets, size = 0, [], 0
+        for end, shingles in enumerate(shingle_sets(batch.column(1), width), 1):
+            sets.append(shingles.view(np.int64))
+            size += len(shingles)
+            if size >= SENT_SHINGLES or end == batch.num_rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, end - first), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+                first, sets, size = end, [], 0
+
+
 def linked_pairs(docs: DataFrame, key: str, text: str, width: int, groups: DataFrame, percent: int) -> DataFrame:
     """(a, b): links that connect every group's similar sets.
 
@@ -197,14 +212,9 @@ def linked_pairs(docs: DataFrame, key: str, text: str, width: int, groups: DataF
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
-
     def sets_of(ids: DataFrame) -> DataFrame:
         wanted = small_or_shuffled(stored(ids.distinct(), "similar-candidates"))
-        return texts.join(wanted, "id", "left_semi").mapInArrow(hashed, "id long, shingles array<long>")
+        return texts.join(wanted, "id", "left_semi").mapInArrow(lambda batches: hashed_sets(batches, width), "id long, shingles array<long>")
 
     def parts(open_: Column) -> Column:
         """How many blocks' worth of documents a group has, of those with the given flag."""

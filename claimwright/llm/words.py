@@ -17,7 +17,8 @@ import pyarrow as pa
 # Odd 64-bit constants: the base of the running sum, and one factor per word of a shingle or context.
 BASE = 0x9E3779B97F4A7C15
 FACTOR = 0xD6E8FEB86659FD93
-BLOCK_BYTES = 1 << 21
+# Hashing takes up to about 40 bytes of memory for each byte of a block.
+BLOCK_BYTES = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -54,15 +55,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Consecutive texts of about two megabytes together: first row, bytes, offsets.
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive texts of at most ``size`` bytes together: first row, bytes, offsets.
 
     A longer text forms a block of its own.
     """
     data, offsets = text_bytes(texts)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last

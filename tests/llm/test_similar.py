@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimwright.functions.components import components
 from claimwright.llm import similar
-from claimwright.llm.similar import similar_documents
+from claimwright.llm.similar import hashed_sets, similar_documents
+from claimwright.llm.words import shingle_sets
 
 
 def _words(text):
@@ -79,3 +83,21 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 140)}
+
+
+def test_sets_of_a_large_batch_take_little_memory():
+    """Texts of about 10 MB together: what a task holds at once doesn't grow with the batch."""
+    rng = np.random.default_rng(3)
+    texts = pa.array([" ".join(f"w{i}" for i in rng.integers(0, 10**6, 700)) for _ in range(1900)] + [None, ""])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), texts], ["id", "text"])
+    tracemalloc.start()
+    try:
+        parts = [(len(part), sum(map(len, part["shingles"]))) for part in hashed_sets(iter([batch]), 4)]
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+    assert len(parts) > 3 and max(n for _, n in parts) < similar.SENT_SHINGLES + 700
+    got = pa.Table.from_batches(hashed_sets(iter([batch]), 4))
+    assert got["id"].to_pylist() == list(range(len(texts)))
+    for found, wanted in zip(got["shingles"], shingle_sets(texts, 4), strict=True):
+        assert np.array_equal(found.values.to_numpy(), wanted.view(np.int64))
